@@ -59,3 +59,14 @@ def output_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return os.path.join(checkpoint_dir(spark).rstrip("/"), "tillsight-tables")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Iterative jobs (such as K-means) read the result many times; reading a
+    reliable checkpoint avoids recomputing the upstream plan each time and
+    survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
