@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.numeric import ratio
-from tillsight.operators import rfm
+from tillsight.operators import clustering, rfm
+from tillsight.operators.features import standardize
 from tillsight.operators.profiles import age_band, age_years, clean_birth_date, clean_shoppers
 from tillsight.operators.profiles import income_band, normalize_gender
 from tillsight.operators.quantiles import exact_percentiles
@@ -307,3 +308,31 @@ def rfm_segment_migration(spark: SparkSession, base: str,
     now = scored_customers(spark, base).select("customer_id", F.col("segment").alias("to_segment"))
     moved = now.join(before, on="customer_id", how="left")
     return moved.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+# Customers clustered on standardized R, F and M as a learned alternative to rules.
+RFM_CLUSTERS = 5
+
+
+def customer_rfm_kmeans(spark: SparkSession, base: str, k: int = RFM_CLUSTERS,
+                        target: str | None = None) -> DataFrame:
+    """K-means clusters of buying customers on z-scored recency, frequency, monetary.
+
+    Clusters are numbered by ascending mean monetary z-score. The fitted
+    centroids (in z-score units, with the scaling means and deviations) are
+    written beside the labels so new customers can be labelled the same way.
+    """
+    target = target or os.path.join(output_dir(spark), "customer_rfm_clusters")
+    metrics = rfm_metrics(spark, base).select(
+        "customer_id", *[F.col(m).cast("double").alias(m) for m in rfm.RFM_MEASURES])
+    z = standardize(metrics, list(rfm.RFM_MEASURES))
+    labels, centers, _ = clustering.kmeans_segments(z, "customer_id", list(rfm.RFM_MEASURES), k,
+                                                    seeds=(1, 2, 3), order_by="monetary")
+    labels.write.mode("overwrite").parquet(os.path.join(target, "labels"))
+    scale = metrics.agg(*[F.avg(m).alias(f"{m}_mean") for m in rfm.RFM_MEASURES],
+                        *[F.stddev_samp(m).alias(f"{m}_stddev") for m in rfm.RFM_MEASURES])
+    centroid_rows = spark.createDataFrame(
+        [(i, *map(float, c)) for i, c in enumerate(centers)],
+        "cluster int, " + ", ".join(f"{m} double" for m in rfm.RFM_MEASURES))
+    centroid_rows.crossJoin(scale).write.mode("overwrite").parquet(os.path.join(target, "centroids"))
+    return spark.read.parquet(os.path.join(target, "labels")).select("customer_id", "cluster")

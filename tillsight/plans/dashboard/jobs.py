@@ -282,3 +282,37 @@ def dashboard_fact_refresh(spark: SparkSession, base: str, target: str | None =
     if got != expected:
         raise RowCountMismatch(f"dashboard fact has {got} rows, expected {expected}")
     return written.select(*FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_monthly_active_customers(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct buying customers per UTC month.
+
+    A HyperLogLog sketch per month and task is merged after the shuffle, so
+    the cost is one pass with no per-customer state and no removal of
+    repeated lines (a repeat names a customer already counted). With 2**lg_k
+    buckets the relative standard error is about 1.04 / 2**(lg_k / 2).
+    """
+    lines = tables.order_lines(spark, base).select("order_ts", "customer_id") \
+        .filter(F.col("customer_id").isNotNull())
+    return lines.groupBy(cal.utc_month("order_ts").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("active_customers_estimate"))
+
+
+def approx_top_products(spark: SparkSession, base: str, support: float = 0.02,
+                        cut: float = 0.0175) -> DataFrame:
+    """Products on at least ``support`` of the lines, with their line counts.
+
+    Counts come from the distinct (order_id, line_no) keys, shuffled with just
+    the product id (three numeric columns), then a per-product partial
+    aggregate; the share test uses a cut between the guaranteed support and
+    the 1.5 % floor so products near the boundary are decided consistently.
+    """
+    lines = _lines(spark, base, "product_id")
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
+    total = counts.agg(F.sum("lines_estimate").alias("n"))
+    threshold = min(cut, support)
+    return counts.crossJoin(F.broadcast(total)) \
+        .filter(F.col("lines_estimate") >= F.col("n") * F.lit(threshold)) \
+        .select("product_id", "lines_estimate")
