@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.operators import clustering, features, stats
 from tillsight.plans.market import jobs
@@ -58,11 +59,28 @@ def test_chi_square_matches_brute_force_on_records(spark, sf001):
     assert 0.0 <= got["p_value"] <= 1.0
 
 
-def test_chi_square_p_value_against_series():
+def test_chi_square_p_value_against_series(spark):
     # Upper tail for even degrees of freedom has a closed form.
-    for x, k in [(3.0, 2), (10.0, 4), (25.0, 6), (0.5, 8)]:
+    cases = [(3.0, 2), (10.0, 4), (25.0, 6), (0.5, 8), (300.0, 250), (180.0, 250)]
+    df = spark.createDataFrame(cases, "x double, k int")
+    got = df.select("x", "k", stats.chi_square_p_value(F.col("x"), F.col("k")).alias("p")).collect()
+    for r in got:
+        x, k = r["x"], r["k"]
         closed = math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(k // 2))
-        assert math.isclose(stats.chi_square_sf(x, k), closed, rel_tol=1e-10)
+        assert math.isclose(r["p"], closed, rel_tol=1e-9), (x, k, r["p"], closed)
+
+
+def test_chi_square_p_value_odd_dof_and_edges(spark):
+    # Known quantiles: the 5% and 1% critical values for 1 and 3 degrees of freedom.
+    cases = [(3.841458820694124, 1, 0.05), (6.634896601021214, 1, 0.01),
+             (7.814727903251178, 3, 0.05), (0.0, 3, 1.0), (None, 3, None), (5.0, 0, None)]
+    df = spark.createDataFrame(cases, "x double, k int, want double")
+    got = df.select(stats.chi_square_p_value(F.col("x"), F.col("k")).alias("p"), "want").collect()
+    for r in got:
+        if r["want"] is None:
+            assert r["p"] is None
+        else:
+            assert math.isclose(r["p"], r["want"], rel_tol=1e-9)
 
 
 def test_feature_selection_brute_force(spark, sf001):

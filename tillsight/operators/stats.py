@@ -5,10 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillsight.functions.numeric import ratio
 from tillsight.operators.features import present
@@ -46,52 +44,56 @@ def cluster_composition(df: DataFrame, cluster: str, category: str,
                       ratio("share_in_group", "overall_share").alias("lift"))
 
 
-def _upper_regularized_gamma(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a): series for x < a + 1, continued fraction above."""
-    if x <= 0:
-        return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10000):
-            ap += 1
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    tiny = 1e-300
-    b = x + 1 - a
-    c = 1 / tiny
-    d = 1 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-16:
-            break
-    return min(1.0, math.exp(log_front) * h)
+def _log_gamma_half(a: Column) -> Column:
+    """ln Gamma(a) for a a positive multiple of 1/2, by stepping down to Gamma(1) or Gamma(1/2)."""
+    steps = F.ceil(a).cast("int") - 1
+    base = F.when(F.ceil(a) == a, F.lit(0.0)).otherwise(F.lit(0.5 * math.log(math.pi)))
+    return base + F.aggregate(F.sequence(F.lit(0), steps), F.lit(0.0),
+                              lambda acc, k: acc + F.when(k >= 1, F.log(a - k)).otherwise(0.0))
+
 
+def chi_square_p_value(statistic: Column, dof: Column) -> Column:
+    """Upper-tail probability of the chi-square distribution, as a JVM-side expression.
 
-def chi_square_sf(statistic: float, dof: int) -> float | None:
-    """Upper-tail probability of the chi-square distribution."""
-    if statistic is None or dof is None or dof <= 0 or math.isnan(statistic):
-        return None
-    return _upper_regularized_gamma(dof / 2.0, statistic / 2.0)
+    Q(a, x) = Gamma(a, x) / Gamma(a) with a = dof / 2 and x = statistic / 2:
+    the power series of the lower part for x < a + 1, otherwise the continued
+    fraction of the upper part (modified Lentz). Both run a fixed number of
+    steps that grows with sqrt(a), past the point where further steps no
+    longer change a double. NULL for missing input or dof < 1.
+    """
+    a = dof.cast("double") / 2.0
+    x = statistic.cast("double") / 2.0
+    log_front = -x + a * F.log(x) - _log_gamma_half(a)
+    steps = F.sequence(F.lit(1), (F.lit(200) + F.ceil(F.sqrt(a) * 40)).cast("int"))
+    tiny = F.lit(1e-300)
 
+    def series_step(acc, i):
+        term = acc["term"] * x / (a + i)
+        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
 
-@F.pandas_udf(T.DoubleType())
-def _chi_square_p(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series([chi_square_sf(s, int(d)) if pd.notna(s) and pd.notna(d) else None
-                      for s, d in zip(stat, dof)], dtype="float64")
+    series = F.aggregate(steps, F.struct((1.0 / a).alias("term"), (1.0 / a).alias("total")),
+                         series_step)
+    lower = F.greatest(F.lit(0.0), 1.0 - series["total"] * F.exp(log_front))
+
+    def fraction_step(acc, i):
+        an = -i * (i - a)
+        b = acc["b"] + 2.0
+        d = an * acc["d"] + b
+        d = F.when(F.abs(d) < tiny, tiny).otherwise(d)
+        c = b + an / acc["c"]
+        c = F.when(F.abs(c) < tiny, tiny).otherwise(c)
+        d = 1.0 / d
+        return F.struct(b.alias("b"), c.alias("c"), d.alias("d"), (acc["h"] * d * c).alias("h"))
+
+    b0 = x + 1.0 - a
+    fraction = F.aggregate(steps, F.struct(b0.alias("b"), (1.0 / tiny).alias("c"),
+                                           (1.0 / b0).alias("d"), (1.0 / b0).alias("h")),
+                           fraction_step)
+    upper = F.least(F.lit(1.0), F.exp(log_front) * fraction["h"])
+    return (F.when(statistic.isNull() | dof.isNull() | (dof < 1) | F.isnan(statistic), None)
+            .when(x <= 0, F.lit(1.0))
+            .when(x < a + 1, lower)
+            .otherwise(upper))
 
 
 def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -113,4 +115,4 @@ def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
     stat = parts.crossJoin(shape).select(
         (F.col("n") * (F.col("s") - 1)).alias("statistic"),
         ((F.col("r") - 1) * (F.col("c") - 1)).cast("int").alias("dof"))
-    return stat.select("statistic", "dof", _chi_square_p("statistic", "dof").alias("p_value"))
+    return stat.select("statistic", "dof", chi_square_p_value(F.col("statistic"), F.col("dof")).alias("p_value"))
