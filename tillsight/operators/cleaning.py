@@ -32,13 +32,17 @@ CLEAN_COLUMNS = ("message_id", "received_at", "event_time", "order_id", "line_no
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _PRICE = r"^[+-]?[0-9]+([.,][0-9]{1,2})?$"
-_PLAIN_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)Z?$"
+# A time is 'yyyy-MM-dd HH:mm:ss', or ISO 8601 'yyyy-MM-ddTHH:mm:ss' with an
+# optional fraction and 'Z'. Once a value matches, its six numbers are read in order.
+_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+         r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?)$")
+_TIME_NUMBER = r"[0-9]+(\.[0-9]+)?"
+_SPACE = " \t\n\u000b\f\r"
 
 
 def clean_text(c) -> Column:
     """Trim surrounding white space; an empty result is NULL."""
-    t = F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    t = F.btrim(col(c), F.lit(_SPACE))
     return F.when(t != "", t)
 
 
@@ -53,22 +57,13 @@ def parse_price(c) -> Column:
     return F.when(t.rlike(_PRICE), F.regexp_replace(t, ",", ".").try_cast(PRICE))
 
 
-def _parts(t: Column, pattern: str):
-    return [F.regexp_extract(t, pattern, i) for i in range(1, 7)]
-
-
 def parse_event_time(c) -> Column:
     """UTC instant from the two accepted layouts; NULL when unreadable."""
     t = clean_text(c)
-    utc = F.lit("UTC")
-
-    def build(pattern: str) -> Column:
-        y, mo, d, h, mi, s = _parts(t, pattern)
-        return F.try_make_timestamp(y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"),
-                                    mi.cast("int"), s.cast("decimal(16,6)"), utc)
-
-    return F.when(t.rlike(_PLAIN_TIME), build(_PLAIN_TIME)) \
-        .when(t.rlike(_ISO_TIME), build(_ISO_TIME))
+    n = F.regexp_extract_all(t, F.lit(_TIME_NUMBER), 0)
+    return F.when(t.rlike(_TIME), F.try_make_timestamp(
+        n[0].cast("int"), n[1].cast("int"), n[2].cast("int"), n[3].cast("int"), n[4].cast("int"),
+        n[5].cast("decimal(16,6)"), F.lit("UTC")))
 
 
 def canonical(c, values) -> Column:
@@ -100,21 +95,28 @@ def typed_columns() -> dict[str, Column]:
     }
 
 
-def reject_reason() -> Column:
-    """The first required field that is missing after parsing, or NULL for a valid row."""
-    typed = typed_columns()
+def _first_missing(fields: dict[str, Column]) -> Column:
     reason = None
     for field in REQUIRED:
-        missing = typed[field].isNull()
+        missing = fields[field].isNull()
         reason = F.when(missing, F.lit(field)) if reason is None else reason.when(missing, F.lit(field))
     return reason
 
 
+def reject_reason() -> Column:
+    """The first required field that is missing after parsing, or NULL for a valid row."""
+    return _first_missing(typed_columns())
+
+
 def parse_feed(raw: DataFrame) -> DataFrame:
-    """Typed feed rows (every row kept, unreadable values NULL) plus ``reject_reason``."""
-    typed = typed_columns()
-    return raw.select(*[expr.alias(name) for name, expr in typed.items()],
-                      reject_reason().alias("reject_reason"))
+    """Typed feed rows (every row kept, unreadable values NULL) plus ``reject_reason``.
+
+    The reason is computed from the typed columns in a second projection, so
+    each field is parsed once per row rather than once for its value and
+    again for the check.
+    """
+    typed = raw.select(*[expr.alias(name) for name, expr in typed_columns().items()])
+    return typed.withColumn("reject_reason", _first_missing({f: F.col(f) for f in REQUIRED}))
 
 
 def clean_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
