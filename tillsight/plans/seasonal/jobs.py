@@ -9,6 +9,7 @@ as a season-partitioned table; ``season_report_batch`` writes every report.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,21 +149,30 @@ def season_view_load(spark: SparkSession, base: str, target: str | None = None)
     return publish_season_view(season_view(spark, base), target)
 
 
-def season_report_batch(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def season_report_batch(spark: SparkSession, base: str, target: str | None = None,
+                        parallel_writes: int = 4) -> DataFrame:
     """Publish the season view, then write each of the sixteen reports to its own folder.
 
-    Returns one row per report: its name, folder and row count (read back
-    from the written files).
+    The reports only read the published view, so their writes are submitted
+    from a few threads at once; Spark runs those jobs side by side on the
+    executors instead of leaving them idle between small jobs. Returns one
+    row per report: its name, folder and row count (read back from the
+    written files).
     """
     root = target or os.path.join(output_dir(spark), "season_reports")
     view = season_view_load(spark, base, os.path.join(root, "_season_view"))
-    summaries = []
-    for name, report in reports.SEASON_REPORTS.items():
+
+    def publish(item):
+        name, report = item
         path = os.path.join(root, name)
         report(view).write.mode("overwrite").parquet(path)
-        summaries.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        written = list(pool.map(publish, reports.SEASON_REPORTS.items()))
+    summaries = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
+                 for name, path in written]
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
