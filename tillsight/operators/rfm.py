@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tillsight.functions.calendar import utc_date
 from tillsight.functions.numeric import switch_bands
 from tillsight.operators.quantiles import exact_percentiles
+from tillsight.session import materialize
 
 DEC = T.DecimalType(38, 4)
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
@@ -122,6 +123,12 @@ def rfm_segments(scores: DataFrame, rules=DEFAULT_RULES, default: str = DEFAULT_
 
 def score_customers(orders: DataFrame, as_of: DataFrame,
                     extra: dict[str, Column] | None = None) -> DataFrame:
-    """Metrics, scores and segment for every buying customer."""
-    rfm = rfm_metrics(orders, as_of, extra)
+    """Metrics, scores and segment for every buying customer.
+
+    The per-customer table is read twice (for the cut points and for the
+    scores), so it is checkpointed once: the order lines are scanned and
+    shuffled a single time, and a lost executor does not send the job back
+    to the lines.
+    """
+    rfm = materialize(rfm_metrics(orders, as_of, extra))
     return rfm_segments(rfm_scores(rfm, rfm_cut_points(rfm)))
