@@ -239,12 +239,11 @@ def order_lines_month_load(spark: SparkSession, base: str, target: str | None =
     lines = tables.order_lines(spark, base).dropDuplicates(["order_id", "line_no"]) \
         .withColumn("order_month", cal.utc_month("order_ts"))
     months = lines.select("order_month").distinct()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        lines.write.mode("overwrite").partitionBy("order_month").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rebalanced by month so each task writes few month folders (a hot month
+    # is split over several tasks); dynamic overwrite replaces only the
+    # months in this load.
+    lines.hint("rebalance", "order_month").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(target)
     table = spark.read.parquet(target)
     loaded = table.join(F.broadcast(months), "order_month", "left_semi")
     return loaded.select(*LINE_COLUMNS, "order_month")
@@ -275,7 +274,8 @@ def dashboard_fact_refresh(spark: SparkSession, base: str, target: str | None =
     """Write the dashboard fact partitioned by order month and verify its row count."""
     target = target or os.path.join(output_dir(spark), "dashboard_fact")
     fact = dashboard_fact(spark, base).withColumn("order_month", F.trunc("order_date", "month"))
-    fact.write.mode("overwrite").partitionBy("order_month").parquet(target)
+    fact.hint("rebalance", "order_month").write.mode("overwrite") \
+        .partitionBy("order_month").parquet(target)
     written = spark.read.parquet(target)
     expected = tables.order_lines(spark, base).select("order_id", "line_no").distinct().count()
     got = written.count()

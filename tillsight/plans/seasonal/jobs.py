@@ -137,7 +137,10 @@ def publish_season_view(view: DataFrame, path: str, name: str = SEASON_VIEW_NAME
     written files and prune season partitions.
     """
     columns = view.columns
-    (view.write.mode("overwrite").partitionBy("season_year").parquet(path))
+    # Rebalance by season so each task writes few season folders, splitting a
+    # season that holds most rows over several tasks instead of one.
+    view.hint("rebalance", "season_year").write.mode("overwrite") \
+        .partitionBy("season_year").parquet(path)
     published = view.sparkSession.read.parquet(path).select(*columns)
     published.createOrReplaceTempView(name)
     return published
