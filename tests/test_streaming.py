@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.sources import tables
-from tillsight.streaming import jobs
+from tillsight.streaming import jobs, state
 from tillsight.plans.sql import reference_sql
 
 from oracle import check_against_sql, duck, rows_equal
@@ -112,3 +112,18 @@ def test_daily_customer_estimates_within_tolerance(spark, odd):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_keys_before_reads_only_the_batch_key_range(spark):
+    root = tempfile.mkdtemp(prefix="keys-state-")
+    schema = "message_id long"
+    state.write_batch(spark.createDataFrame([(i,) for i in range(1, 11)], schema), root, "seen", 0)
+    state.write_batch(spark.createDataFrame([(i,) for i in range(11, 21)], schema), root, "seen", 1)
+    state.write_batch(spark.createDataFrame([(i,) for i in range(21, 31)], schema), root, "seen", 2)
+    batch = spark.createDataFrame([(15,), (25,), (40,), (15,)], schema)
+    got = state.keys_before(spark, root, "seen", 2, jobs.SEEN, "message_id", batch)
+    assert sorted(r[0] for r in got.collect()) == list(range(15, 21))
+    fresh = batch.join(got, "message_id", "left_anti")
+    assert sorted(r[0] for r in fresh.collect()) == [25, 40]
+    empty = spark.createDataFrame([], schema)
+    assert state.keys_before(spark, root, "seen", 3, jobs.SEEN, "message_id", empty).count() == 0

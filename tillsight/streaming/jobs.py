@@ -70,8 +70,9 @@ def earliest_deliveries(raw: DataFrame) -> DataFrame:
 def dedupe_step(root: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = state.read_before(spark, root, "unique", batch_id, schemas.POS_FEED)
-        fresh = earliest_deliveries(batch).join(seen.select("message_id"), "message_id", "left_anti")
+        seen = state.keys_before(spark, root, "unique", batch_id, schemas.POS_FEED,
+                                 "message_id", batch)
+        fresh = earliest_deliveries(batch).join(seen, "message_id", "left_anti")
         state.write_batch(fresh.select(*RAW_COLUMNS), root, "unique", batch_id)
     return step
 
@@ -112,7 +113,7 @@ def _new_messages(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     spark = batch.sparkSession
     clean = cleaning.clean_transactions(batch, dedupe=False)
     firsts = feed_merge.first_deliveries(clean)
-    seen = state.read_before(spark, root, "seen", batch_id, SEEN)
+    seen = state.keys_before(spark, root, "seen", batch_id, SEEN, "message_id", batch)
     return firsts.join(seen, "message_id", "left_anti")
 
 

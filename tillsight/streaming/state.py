@@ -76,6 +76,24 @@ def read_before(spark: SparkSession, root: str, table: str, batch_id: int | None
     return spark.read.schema(schema).parquet(*paths)
 
 
+def keys_before(spark: SparkSession, root: str, table: str, batch_id: int,
+                schema: T.StructType, key: str, batch: DataFrame) -> DataFrame:
+    """Earlier values of ``key`` that could match a key of ``batch``.
+
+    The history is filtered to the batch's key range (one small aggregate of
+    the batch). The range reaches the Parquet scan, so files of earlier
+    batches whose key statistics lie outside it are skipped unread: when keys
+    grow over time, as message ids do, a batch reads recent state instead of
+    the whole history. Keys outside the range cannot match, so the result of
+    a join or anti join with the batch is unchanged.
+    """
+    seen = read_before(spark, root, table, batch_id, schema).select(key)
+    lo, hi = batch.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return seen.filter(F.lit(False))
+    return seen.filter(F.col(key).between(lo, hi))
+
+
 def read_latest(spark: SparkSession, root: str, table: str, batch_id: int | None,
                 schema: T.StructType) -> DataFrame | None:
     """The newest partition with batch_id < ``batch_id`` (a snapshot), or None."""
