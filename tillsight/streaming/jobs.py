@@ -251,13 +251,13 @@ def customer_totals_step(root: str):
         try:
             state.write_batch(fresh.select("message_id"), root, "seen", batch_id)
             adds = fresh.filter((F.col("action") == "add") & F.col("customer_id").isNotNull())
-            known = state.read_before(spark, root, "pairs", batch_id, PAIRS)
+            known = state.keys_before(spark, root, "pairs", batch_id, PAIRS, "order_id", adds,
+                                      ["customer_id", "order_id"])
             pairs = adds.select("customer_id", "order_id").distinct() \
                 .join(known, ["customer_id", "order_id"], "left_anti")
             state.write_batch(pairs, root, "pairs", batch_id)
-            # Orders first seen in this batch (the partition just written).
-            counts = state.read_before(spark, root, "pairs", batch_id + 1, PAIRS) \
-                .join(known, ["customer_id", "order_id"], "left_anti") \
+            # Orders first seen in this batch: the partition just written.
+            counts = state.read_latest(spark, root, "pairs", batch_id + 1, PAIRS) \
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_orders"))
             spend = adds.groupBy("customer_id").agg(
                 F.sum(_line_value()).cast(REVENUE).alias("d_revenue"),

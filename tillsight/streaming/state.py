@@ -77,8 +77,10 @@ def read_before(spark: SparkSession, root: str, table: str, batch_id: int | None
 
 
 def keys_before(spark: SparkSession, root: str, table: str, batch_id: int,
-                schema: T.StructType, key: str, batch: DataFrame) -> DataFrame:
-    """Earlier values of ``key`` that could match a key of ``batch``.
+                schema: T.StructType, key: str, batch: DataFrame,
+                columns: list[str] | None = None) -> DataFrame:
+    """Earlier rows (``columns``, by default just ``key``) whose ``key`` could
+    match a key of ``batch``.
 
     The history is filtered to the batch's key range (one small aggregate of
     the batch). The range reaches the Parquet scan, so files of earlier
@@ -87,7 +89,7 @@ def keys_before(spark: SparkSession, root: str, table: str, batch_id: int,
     the whole history. Keys outside the range cannot match, so the result of
     a join or anti join with the batch is unchanged.
     """
-    seen = read_before(spark, root, table, batch_id, schema).select(key)
+    seen = read_before(spark, root, table, batch_id, schema).select(*(columns or [key]))
     lo, hi = batch.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return seen.filter(F.lit(False))
