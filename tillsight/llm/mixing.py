@@ -4,83 +4,74 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.common import SPACE_CLASS, read_table
-from tillsight.llm.quality_rules import occurrences
 from tillsight.session import materialize
 
 #: Labelled documents at most that the classifier is fitted on.
-LABELLED_DOCS = 5_000
-#: Telling tokens at most for each domain, and the times that one is counted in a text.
-TOKENS, LEVELS = 40, 3
+LABELLED_DOCS = 4_000
+#: Telling words at most for each domain.
+WORDS = 60
 #: Shares of all words that the domains are to have.
-TARGETS = {"plain": 0.92, "noise": 0.03, "toxic": 0.05}
+TARGETS = {"plain": 0.88, "noise": 0.06, "toxic": 0.06}
 #: Share of all words by which a target may be missed.
 TOLERANCE = 1e-6
 
 
 @dataclass
 class Classifier:
-    """Domains, a pattern of telling tokens for some of them, and the posteriors of each combination of counts."""
+    """Telling words of some domains, and the posteriors of each combination of them in a text."""
 
-    domains: list[str]
-    patterns: list[str]
-    posteriors: dict[tuple[int, ...], list[float]]
+    telling: list[list[str]]
+    posteriors: dict[tuple[bool, ...], list[float]]
     prior: list[float]
 
-    def cell(self, text: Column) -> list[Column]:
-        return [F.least(F.lit(LEVELS), occurrences(text, pattern)) for pattern in self.patterns]
+    def cell(self, words: Column) -> list[Column]:
+        """For each list of telling words, whether the text has any of them."""
+        return [F.arrays_overlap(words, F.array(*map(F.lit, found))) for found in self.telling]
 
-    def predict(self, text: Column) -> Column:
+    def predict(self, words: Column) -> Column:
         """An array with the probability of each domain."""
-        flat = reduce(lambda n, x: n * (LEVELS + 1) + x, self.cell(text), F.lit(0))
-        cells = range((LEVELS + 1) ** len(self.patterns))
-        table = []
-        for cell in cells:
-            counts = tuple(cell // (LEVELS + 1) ** k % (LEVELS + 1) for k in reversed(range(len(self.patterns))))
-            table.append(F.array(*map(F.lit, self.posteriors.get(counts, self.prior))))
-        return F.get(F.array(*table), flat)
+        number = reduce(lambda n, has: 2 * n + has.cast("int"), self.cell(words), F.lit(0))
+        return F.get(F.array(*(F.array(*map(F.lit, self.posteriors.get(cell, self.prior)))
+                               for cell in product((False, True), repeat=len(self.telling)))), number)
 
 
-def _pattern(tokens: list[str]) -> str:
-    """Matches any of the tokens as a whole run of letters or of symbols."""
-    runs = {r"\p{L}": [t for t in tokens if t[0].isalpha()], r"[^\p{L}\s]": [t for t in tokens if not t[0].isalpha()]}
-    return "(?i)" + "|".join(
-        f"(?<!{kind})(?:" + "|".join(rf"\Q{t}\E" for t in found) + f")(?!{kind})" for kind, found in runs.items() if found)
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{SPACE_CLASS}+"), "")
 
 
 def classify(labelled: DataFrame, domains: list[str]) -> Classifier:
-    """Fit the classifier to rows of (doc_id, text, domain).
+    """Fit the classifier to rows of (words, domain).
 
-    Tokens that turn up in a far larger share of one domain's documents than of
-    the others' are its telling tokens. How often a text has any of each
-    domain's, up to ``LEVELS`` times, is its cell, and the labelled documents in
-    that cell give the posteriors, drawn towards the prior where they are few.
+    Words that turn up in a far larger share of one domain's documents than of
+    the others' are telling. Which domains' telling words a text has is its
+    cell, and the labelled documents in that cell give the posteriors, drawn
+    towards the prior where they are few.
     """
     labelled = materialize(labelled)
     sizes = dict(labelled.groupBy("domain").count().collect())
     every = max(1, sum(sizes.values()))
-    tokens = labelled.select("domain", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0)))).alias("token"))
-    counts = tokens.groupBy("token").agg(
-        F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)))
-    patterns = []
+    counts = materialize(
+        labelled.select("domain", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+            F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains))))
+    telling = []
     for k, domain in enumerate(domains):
         inside = F.col(f"n{k}") / max(1, sizes.get(domain, 0))
         outside = (F.col("n") - F.col(f"n{k}") + 1) / (every - sizes.get(domain, 0) + 1)
-        telling = [row["token"] for row in counts.where((inside > 5 * outside) & (F.col(f"n{k}") >= 5)).orderBy(
-            (inside - outside).desc(), "token").limit(TOKENS).collect()]
-        if telling:
-            patterns.append(_pattern(telling))
+        found = [row["word"] for row in counts.where((inside > 10 * outside) & (inside >= 0.01) & (F.col(f"n{k}") >= 5)).orderBy(
+            (inside - outside).desc(), "word").limit(WORDS).collect()]
+        if found:
+            telling.append(found)
     prior = [(sizes.get(d, 0) + 1) / (every + len(domains)) for d in domains]
-    model = Classifier(domains, patterns, {}, prior)
-    cells: dict[tuple[int, ...], list[float]] = {}
-    counted = labelled.groupBy(*model.cell(F.coalesce("text", F.lit(""))), "domain").count()
-    for *cell, domain, n in counted.collect():
+    model = Classifier(telling, {}, prior)
+    cells: dict[tuple[bool, ...], list[float]] = {}
+    for *cell, domain, n in labelled.groupBy(*model.cell(F.col("words")), "domain").count().collect():
         cells.setdefault(tuple(cell), list(prior))[domains.index(domain)] += n
     model.posteriors = {cell: [x / sum(found) for x in found] for cell, found in cells.items()}
     return model
@@ -139,11 +130,11 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Da
     domains = list(targets)
     chosen = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").dropDuplicates(
         ["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(LABELLED_DOCS)
-    model = classify(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), domains)
-    text = F.coalesce("text", F.lit(""))
-    read = docs.withColumns({
-        "n_words": F.size(F.array_remove(F.split(text, f"{SPACE_CLASS}+"), "")).cast("long"),
-        "posteriors": model.predict(text)})
+    model = classify(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(words_of(F.col("text")).alias("words"), "domain"),
+        domains)
+    read = docs.withColumn("_words", words_of(F.col("text"))).withColumns({
+        "n_words": F.size("_words").cast("long"), "posteriors": model.predict(F.col("_words"))}).drop("_words")
     steps = fit_rates(materialize(read.select("n_words", "posteriors")), list(targets.values()))
     return read.withColumn("rate", rate(F.col("posteriors"), steps)).withColumn(
         "posteriors", F.struct(*(F.get("posteriors", F.lit(i)).alias(d) for i, d in enumerate(domains))))
