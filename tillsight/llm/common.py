@@ -93,29 +93,29 @@ def components(links: DataFrame) -> DataFrame:
 
     Returns (node, component) for every node that has an edge to another node;
     a component is named by its smallest node. Each pass merges every node into
-    the neighbour that comes first in a pseudo-random order drawn anew for that
-    pass, which shrinks long chains and large stars alike by a constant factor,
-    until no edge is left.
+    a neighbour, until no edge is left: in turns into the smallest one, which
+    settles stars at once, and into the first in a pseudo-random order drawn
+    anew, which shrinks chains of any order by a constant factor.
     """
     edges = materialize(
         links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     named = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("name", F.col("node"))
     step = 0
     while not edges.isEmpty():
-        rank = F.xxhash64(F.lit(step), "other")
-        both = edges.select(F.col("a").alias("name"), F.col("b").alias("other")).unionByName(
-            edges.select(F.col("b").alias("name"), F.col("a").alias("other")))
-        first = (
-            both.groupBy("name").agg(F.min(F.struct(rank.alias("rank"), "other")).alias("best"))
-            .select("name", F.when(F.xxhash64(F.lit(step), "name") <= F.col("best.rank"), F.col("name"))
+        rank = (lambda node: F.xxhash64(F.lit(step), node)) if step % 2 else F.col
+        both = edges.select(F.explode(F.array(
+            F.struct(F.col("a").alias("name"), F.col("b").alias("other")),
+            F.struct(F.col("b").alias("name"), F.col("a").alias("other")))).alias("edge")).select("edge.*")
+        first = materialize(
+            both.groupBy("name").agg(F.min(F.struct(rank("other").alias("rank"), "other")).alias("best"))
+            .select("name", F.when(rank("name") <= F.col("best.rank"), F.col("name"))
                     .otherwise(F.col("best.other")).alias("new")))
-        first = materialize(first)
-        named = materialize(
-            named.join(first, "name", "left").select("node", F.coalesce("new", "name").alias("name")))
+        named = named.join(first, "name", "left").select("node", F.coalesce("new", "name").alias("name"))
         edges = materialize(
             edges.join(first.select(F.col("name").alias("a"), F.col("new").alias("x")), "a")
             .join(first.select(F.col("name").alias("b"), F.col("new").alias("y")), "b")
             .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         step += 1
+    named = materialize(named)
     smallest = named.groupBy("name").agg(F.min("node").alias("component"))
     return named.join(smallest, "name").select("node", "component")

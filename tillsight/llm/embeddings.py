@@ -114,7 +114,7 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, first, second = (k.as_py() for k in key[1:])
-        table = pa.Table.from_batches(list(batches))
+        table = pa.Table.from_batches(list(batches)).sort_by("same")
         ids, copies = table.column("same").to_numpy(), table.column("n").to_numpy()
         flat = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
         rows = flat.astype(np.float64).reshape(-1, size)

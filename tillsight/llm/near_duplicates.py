@@ -110,8 +110,8 @@ def confirmed(groups: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     Ordered by group and set size, documents are cut into blocks of bounded
     work. A group inside a block is compared there; one that spans blocks is
     compared for each pair of its blocks, whatever its size, unless the blocks'
-    set sizes rule out every link. Of a linked cluster a block pair returns a
-    tree, not all pairs.
+    set sizes rule out every link. A linked cluster is returned as links to its
+    smallest id, not as all pairs.
     """
     weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCS)) * 1_000_000
     blocks = materialize(
@@ -159,7 +159,6 @@ def similar(sets: list[np.ndarray], sides: list[int] | None, percent: int, ids:
     side = np.array(sides) if sides is not None else None
     cluster = np.arange(len(sets))
     marked = np.zeros(codes.max() + 1, bool)
-    links = []
     for k in range(len(sets) - 1):
         own = codes[starts[k]:ends[k]]
         marked[own] = True
@@ -172,8 +171,10 @@ def similar(sets: list[np.ndarray], sides: list[int] | None, percent: int, ids:
         for j in np.flatnonzero(near) + k + 1:
             if cluster[j] != cluster[k]:
                 cluster[cluster == cluster[j]] = cluster[k]
-                links.append((ids[k], ids[j]))
-    return links
+    least: dict[int, int] = {}
+    for name, doc in zip(cluster.tolist(), ids):
+        least[name] = min(doc, least.get(name, doc))
+    return [(doc, least[name]) for name, doc in zip(cluster.tolist(), ids) if doc != least[name]]
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
