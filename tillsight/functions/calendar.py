@@ -63,7 +63,7 @@ def weekday_name(date) -> Column:
     return weekday_name_of(weekday_number(date))
 
 
-_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def hour_of_day(time) -> Column:

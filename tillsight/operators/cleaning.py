@@ -33,10 +33,11 @@ CLEAN_COLUMNS = ("message_id", "received_at", "event_time", "order_id", "line_no
 _INTEGER = r"^[+-]?[0-9]+$"
 _PRICE = r"^[+-]?[0-9]+([.,][0-9]{1,2})?$"
 # A time is 'yyyy-MM-dd HH:mm:ss', or ISO 8601 'yyyy-MM-ddTHH:mm:ss' with an
-# optional fraction and 'Z'. Once a value matches, its six numbers are read in order.
+# optional fraction and 'Z'. Once a value matches, its six numbers are read in order,
+# the last one to whole microseconds.
 _TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-         r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?)$")
-_TIME_NUMBER = r"[0-9]+(\.[0-9]+)?"
+         r"( [0-9]{2}:[0-9]{2}:[0-5][0-9]|T[0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]+)?Z?)$")
+_TIME_NUMBER = r"[0-9]+(\.[0-9]{1,6})?"
 _SPACE = " \t\n\u000b\f\r"
 
 

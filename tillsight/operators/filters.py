@@ -25,7 +25,7 @@ def complete_seasons(df: DataFrame, date: str = "date", months: Sequence[int] =
 
     Rows with a NULL date or another month are dropped first. Completeness is
     decided from the data: a per-season distinct-month count (one small row per
-    season) is semi-joined back to the rows.
+    season) is broadcast and semi-joined back to the rows.
     """
     in_season = df.filter(F.col(date).isNotNull() & F.month(date).isin(list(months)))
     keyed = in_season.withColumn("season_year", season_year(date, last_month))
@@ -33,7 +33,7 @@ def complete_seasons(df: DataFrame, date: str = "date", months: Sequence[int] =
                 .agg(F.countDistinct(F.month(date)).alias("__months"))
                 .filter(F.col("__months") == len(set(months)))
                 .select("season_year"))
-    kept = keyed.join(complete, on="season_year", how="left_semi")
+    kept = keyed.join(F.broadcast(complete), on="season_year", how="left_semi")
     return kept.select(*df.columns, "season_year",
                        season_label_of("season_year").alias("season_label"))
 

@@ -51,7 +51,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     Returns one row per group and p: ``by`` columns, ``p`` (double), ``n``
     (values in the group) and ``value`` (decimal(38,6)). If h = p (n + 1)
     falls outside 1..n the value is NULL, unless ``clamp`` moves the rank to
-    1 or n.
+    1 or n. Groups are expected to be few, such as measures: their bucket
+    bounds are broadcast, so that no group's values meet in one task.
     """
     by = list(by)
     fracs = _fractions(probs)
@@ -63,7 +64,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     bounds = counts.groupBy(*by).agg(
         F.percentile_approx("v", cuts, 1000 * buckets).alias("bounds"),
         F.sum("c").alias("n"))
-    keyed = counts.join(bounds, on=by, how="inner") if by else counts.crossJoin(bounds)
+    keyed = counts.join(F.broadcast(bounds), on=by, how="inner") if by else counts.crossJoin(bounds)
     keyed = keyed.withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v"))))
     keyed = keyed.drop("bounds")
 

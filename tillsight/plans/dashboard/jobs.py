@@ -22,7 +22,7 @@ from tillsight.operators import measures
 from tillsight.operators.dimensions import attach, keep_members
 from tillsight.operators.ranking import top_performers
 from tillsight.operators.reshape import unpivot_measures
-from tillsight.session import output_dir
+from tillsight.session import materialize, output_dir
 from tillsight.sources import tables
 
 DEC = T.DecimalType(38, 4)
@@ -267,21 +267,24 @@ def dashboard_fact(spark: SparkSession, base: str) -> DataFrame:
 
 
 class RowCountMismatch(RuntimeError):
-    """The written fact table lost or multiplied lines."""
+    """The fact table lost or multiplied lines."""
 
 
 def dashboard_fact_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Write the dashboard fact partitioned by order month and verify its row count."""
+    """Publish the dashboard fact partitioned by order month, once its row count is verified.
+
+    A mismatch raises an error and leaves the published table as it was.
+    """
     target = target or os.path.join(output_dir(spark), "dashboard_fact")
-    fact = dashboard_fact(spark, base).withColumn("order_month", F.trunc("order_date", "month"))
-    fact.hint("rebalance", "order_month").write.mode("overwrite") \
-        .partitionBy("order_month").parquet(target)
-    written = spark.read.parquet(target)
+    fact = materialize(
+        dashboard_fact(spark, base).withColumn("order_month", F.trunc("order_date", "month")))
     expected = tables.order_lines(spark, base).select("order_id", "line_no").distinct().count()
-    got = written.count()
+    got = fact.count()
     if got != expected:
         raise RowCountMismatch(f"dashboard fact has {got} rows, expected {expected}")
-    return written.select(*FACT_COLUMNS)
+    fact.hint("rebalance", "order_month").write.mode("overwrite") \
+        .partitionBy("order_month").parquet(target)
+    return spark.read.parquet(target).select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- sketches

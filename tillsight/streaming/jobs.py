@@ -46,7 +46,8 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     """State folder of a job for one source: same source, same state (resumable)."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if ":/" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(output_dir(spark), "streams", job, digest)
 
 
