@@ -46,6 +46,23 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs()).count() == 0
 
 
+def test_large_groups_keep_links_far_from_their_first_block(docs, monkeypatch):
+    draw = random.Random(3)
+    text = ["w%d" % draw.randrange(10 ** 6) for _ in range(150)]
+    rows = []
+    for step in range(60):  # neighbours are alike, the ends are not; now and then a step too far
+        for _ in range(9 if step % 20 == 19 else 3):
+            text[draw.randrange(len(text))] = "w%d" % draw.randrange(10 ** 6)
+        rows.append(" ".join(text + ["more"] * (step % 3)))
+    draw.shuffle(rows)
+    rows = list(enumerate(rows))
+    expected = brute_force(rows, 3, 85)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 4)
+    found = near_duplicates.near_duplicates(docs(*rows), width=3, percent=85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+    assert 1 < len({name for _, name in expected.values()}) < 30
+
+
 def test_embeddings_match_brute_force(spark, monkeypatch):
     draw = np.random.default_rng(2)
     centers = draw.normal(size=(8, 16))

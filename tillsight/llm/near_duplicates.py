@@ -104,28 +104,59 @@ def candidates(sketches: DataFrame, bands: int = BANDS) -> DataFrame:
         F.col("doc_id").alias("a"), "b").distinct()
 
 
+def blocked(groups: DataFrame, order: list[str]) -> DataFrame:
+    """``groups`` with the number of a ``block`` of bounded work, cut in the given order."""
+    weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCS)) * 1_000_000
+    return materialize(running_totals(groups, [F.col(name) for name in order], weight).select(
+        "row.*", F.floor(F.col("size_before") / 1_000_000).alias("block")))
+
+
 def confirmed(groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) within each group of (doc_id, name, n_shingles) whose full sets are similar enough.
 
-    Ordered by group and set size, documents are cut into blocks of bounded
-    work. A group inside a block is compared there; one that spans blocks is
-    compared for each pair of its blocks, whatever its size, unless the blocks'
-    set sizes rule out every link. A linked cluster is returned as links to its
-    smallest id, not as all pairs.
+    Documents are cut into blocks by group and set size. Each block is compared
+    in itself and with the first block of its group, which joins a large group
+    of copies with work in proportion to its size. Only what is still apart from
+    the largest cluster of its group is then compared with the rest of the group,
+    so no link between clusters is lost. A cluster is returned as links to its
+    smallest ids, not as all pairs.
     """
-    weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCS)) * 1_000_000
-    blocks = materialize(
-        running_totals(groups, [F.col("name"), F.col("n_shingles"), F.col("doc_id")], weight)
-        .select("row.*", F.floor(F.col("size_before") / 1_000_000).alias("block")))
-    spans = blocks.groupBy("name", "block").agg(
+    blocks = blocked(groups, ["name", "n_shingles", "doc_id"])
+    opening = blocks.groupBy("name").agg(F.min("block").alias("opening"), F.max("block").alias("closing"))
+    found = compared(blocks.join(opening, "name"), docs, width, percent, "first = second or first = opening")
+    long = opening.where("closing - opening > 1").select("name")
+    if long.isEmpty():
+        return found
+    found = materialize(found)
+    clusters = components(found).select(F.col("node").alias("doc_id"), "component")
+    apart = materialize(
+        blocks.drop("block").join(long, "name").join(clusters, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id")))
+    largest = apart.groupBy("name", "component").agg(F.count("*").alias("n")).groupBy("name").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"))
+    ordered = blocked(
+        apart.join(largest, "name").select("doc_id", "name", "n_shingles", (F.col("component") != F.col("largest")).alias("apart")),
+        ["name", "apart", "n_shingles", "doc_id"])
+    reaching = ordered.groupBy("name").agg(F.min(F.when(F.col("apart"), F.col("block"))).alias("opening"))
+    return found.unionByName(compared(ordered.join(reaching, "name"), docs, width, percent, "second >= opening"))
+
+
+def compared(blocks: DataFrame, docs: DataFrame, width: int, percent: int, wanted: str) -> DataFrame:
+    """Links (a, b) of the pairs of blocks (first, second) of a group that ``wanted`` selects.
+
+    Blocks whose set sizes rule out every link are left out.
+    """
+    spans = blocks.groupBy("name", "block", "opening").agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    other = spans.select("name", F.col("block").alias("later"), F.col("least").alias("later_least"))
-    pairs = spans.join(other, "name").where(f"block <= later and 100 * most >= {percent} * later_least")
-    units = pairs.select("name", "block", F.struct("block", "later").alias("unit")).unionByName(
-        pairs.where("block < later").select("name", F.col("later").alias("block"), F.struct("block", "later").alias("unit")))
+    later = spans.select("name", F.col("block").alias("second"), F.col("least").alias("other_least"),
+                         F.col("most").alias("other_most"))
+    pairs = spans.withColumnRenamed("block", "first").join(later, "name").where(
+        f"first <= second and ({wanted}) and 100 * most >= {percent} * other_least"
+        f" and 100 * other_most >= {percent} * least")
+    units = pairs.select("name", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
     placed = (
         blocks.join(units, ["name", "block"]).join(docs.select("doc_id", "text"), "doc_id")
-        .select(F.col("unit.block").alias("first"), F.col("unit.later").alias("second"), "block", "name", "doc_id", "text"))
+        .select("first", "second", "block", "name", "doc_id", "text"))
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingle_hasher(width)
