@@ -13,6 +13,8 @@ from tillsight.session import materialize
 
 #: ASCII white space.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
+#: A key is frequent if more than one in this many rows hold it.
+FREQUENT = 1_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,6 +90,22 @@ def running_totals(rows: DataFrame, order: list[Column], size: Column) -> DataFr
                 (F.col("size_before_range") + F.col("s")).alias("size_before"), "size_total"))
 
 
+def join_counted(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``found``, which has one row for each key and in ``n`` how many rows hold it.
+
+    A key held by more than one in ``FREQUENT`` rows would overload the task it is
+    shuffled to. There are fewer than ``FREQUENT`` such keys, so they are broadcast.
+    """
+    found = materialize(found)
+    most, total = found.agg(F.max("n"), F.sum("n")).first()
+    least = (total or 0) / FREQUENT
+    if (most or 0) <= least:
+        return rows.join(found.drop("n"), keys)
+    frequent = F.broadcast(found.where(F.col("n") > least).drop("n"))
+    return rows.join(frequent, keys).unionByName(
+        rows.join(frequent.select(keys), keys, "left_anti").join(found.where(F.col("n") <= least).drop("n"), keys))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected graph with edges (a, b).
 

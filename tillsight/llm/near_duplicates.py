@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from tillsight.llm.common import Memo, add_columns, components, read_table, running_totals
+from tillsight.llm.common import Memo, add_columns, components, join_counted, read_table, running_totals
 from tillsight.session import materialize
 
 #: Two collections of BANDS keys, each of ROWS minhashes, give BANDS * BANDS tables of keys of 2 * ROWS minhashes
@@ -92,8 +92,8 @@ def candidates(sketches: DataFrame, bands: int = BANDS) -> DataFrame:
     """
     single = materialize(
         sketches.select("doc_id", F.posexplode("keys").alias("band", "key")))
-    shared = single.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    halves = single.join(shared, ["band", "key"]).groupBy("doc_id").agg(
+    shared = single.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    halves = join_counted(single, shared, ["band", "key"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("band", "key")).alias("found"))  # 2 * bands entries at most
     first = F.filter("found", lambda k: k["band"] < bands)
     second = F.filter("found", lambda k: k["band"] >= bands)
@@ -218,17 +218,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     row without doc_id has no component_id, and no rows give no rows.
     """
     sketches = materialize(sketch(docs, width))
-    classes = sketches.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("same"))
-    named = materialize(
-        sketches.select("doc_id", "n_shingles", "digest").join(classes, ["n_shingles", "digest"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same")))
-    distinct = sketches.join(classes.select(F.col("same").alias("doc_id")), "doc_id", "left_semi").where(
-        "n_shingles > 0")
+    classes = materialize(sketches.groupBy("n_shingles", "digest").agg(
+        F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("same"), F.count("*").alias("n")))
+    distinct = sketches.join(classes.select(F.col("same").alias("doc_id")), "doc_id", "left_semi")
     groups = components(candidates(distinct)).select(F.col("node").alias("doc_id"), F.col("component").alias("name"))
     sized = groups.join(distinct.select("doc_id", "n_shingles"), "doc_id")
     found = components(confirmed(sized, docs, width, percent))
-    return named.join(found.select(F.col("node").alias("same"), "component"), "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "same").alias("component_id"))
+    named = classes.join(found.select(F.col("node").alias("same"), "component"), "same", "left").select(
+        "n_shingles", "digest", "n", F.coalesce("component", "same").alias("component"))
+    return join_counted(sketches.drop("keys"), named, ["n_shingles", "digest"]).select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
