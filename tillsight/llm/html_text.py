@@ -47,6 +47,10 @@ class _Lines(HTMLParser):
         self.tags = self.numbered = 0
         self.preferred: set[int] = set()
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Skip the parser's count of lines and columns, which nothing here asks for."""
+        return j
+
     def flush(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
