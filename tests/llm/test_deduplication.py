@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillsight.llm import embeddings, near_duplicates
-from tillsight.llm.common import components
+from tillsight.llm.common import components, join_counted
 
 
 def test_components_of_stars_and_chains(spark):
@@ -15,6 +15,14 @@ def test_components_of_stars_and_chains(spark):
     assert found == {**{k: 9 for k in range(9, 30)}, **{k: 100 for k in range(100, 141)}}
 
 
+def test_join_of_frequent_and_rare_keys(spark):
+    keys = [1] * 300 + [2, 2, 3, None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key long")
+    found = spark.createDataFrame([(1, "a", 300), (2, "b", 2), (4, "c", 1)], "key long, name string, n long")
+    joined = {(r["id"], r["name"]) for r in join_counted(rows, found, ["key"]).select("id", "name").collect()}
+    assert joined == {(i, "a") for i in range(300)} | {(300, "b"), (301, "b")}
+
+
 def brute_force(rows, width, percent):
     sets = {}
     for i, text in rows:

@@ -13,8 +13,8 @@ from tillsight.session import materialize
 
 #: ASCII white space.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
-#: A key is frequent if more than one in this many rows hold it.
-FREQUENT = 1_000
+#: A key is frequent if more than one in this many rows hold it, and more than FEW rows.
+FREQUENT, FEW = 1_000, 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,7 +98,7 @@ def join_counted(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFram
     """
     found = materialize(found)
     most, total = found.agg(F.max("n"), F.sum("n")).first()
-    least = (total or 0) / FREQUENT
+    least = max((total or 0) / FREQUENT, FEW)
     if (most or 0) <= least:
         return rows.join(found.drop("n"), keys)
     frequent = F.broadcast(found.where(F.col("n") > least).drop("n"))

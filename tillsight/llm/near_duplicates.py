@@ -122,32 +122,36 @@ def confirmed(groups: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     smallest ids, not as all pairs.
     """
     blocks = blocked(groups, ["name", "n_shingles", "doc_id"])
-    opening = blocks.groupBy("name").agg(F.min("block").alias("opening"), F.max("block").alias("closing"))
-    found = compared(blocks.join(opening, "name"), docs, width, percent, "first = second or first = opening")
-    long = opening.where("closing - opening > 1").select("name")
+    opening = blocks.groupBy("name").agg(
+        F.min("block").alias("opening"), F.max("block").alias("closing"), F.count("*").alias("n"))
+    found = compared(blocks, opening, docs, width, percent, "first = second or first = opening")
+    long = opening.where("closing - opening > 1").select("name", "n")
     if long.isEmpty():
         return found
     found = materialize(found)
     clusters = components(found).select(F.col("node").alias("doc_id"), "component")
     apart = materialize(
-        blocks.drop("block").join(long, "name").join(clusters, "doc_id", "left")
+        join_counted(blocks.drop("block"), long, ["name"]).join(clusters, "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id")))
     largest = apart.groupBy("name", "component").agg(F.count("*").alias("n")).groupBy("name").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"))
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
     ordered = blocked(
-        apart.join(largest, "name").select("doc_id", "name", "n_shingles", (F.col("component") != F.col("largest")).alias("apart")),
+        join_counted(apart, largest, ["name"]).select("doc_id", "name", "n_shingles", (F.col("component") != F.col("largest")).alias("apart")),
         ["name", "apart", "n_shingles", "doc_id"])
     reaching = ordered.groupBy("name").agg(F.min(F.when(F.col("apart"), F.col("block"))).alias("opening"))
-    return found.unionByName(compared(ordered.join(reaching, "name"), docs, width, percent, "second >= opening"))
+    return found.unionByName(compared(ordered, reaching, docs, width, percent, "second >= opening"))
 
 
-def compared(blocks: DataFrame, docs: DataFrame, width: int, percent: int, wanted: str) -> DataFrame:
+def compared(blocks: DataFrame, opening: DataFrame, docs: DataFrame, width: int, percent: int,
+             wanted: str) -> DataFrame:
     """Links (a, b) of the pairs of blocks (first, second) of a group that ``wanted`` selects.
 
+    ``opening`` gives each group (name) the block that ``wanted`` may refer to.
     Blocks whose set sizes rule out every link are left out.
     """
-    spans = blocks.groupBy("name", "block", "opening").agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    spans = blocks.groupBy("name", "block").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")).join(
+        opening.select("name", "opening"), "name")
     later = spans.select("name", F.col("block").alias("second"), F.col("least").alias("other_least"),
                          F.col("most").alias("other_most"))
     pairs = spans.withColumnRenamed("block", "first").join(later, "name").where(
