@@ -55,3 +55,10 @@ def test_failed_refresh_leaves_the_published_fact(spark, monkeypatch, sf0001, tm
     with pytest.raises(dashboard.RowCountMismatch):
         dashboard.dashboard_fact_refresh(spark, sf0001, target)
     assert spark.read.parquet(target).count() == rows
+
+
+def test_missing_values_take_the_median(spark):
+    rows = [(1, 1.0, None), (2, 2.0, None), (3, 90.0, None), (4, None, None), (5, float("nan"), None)]
+    table = spark.createDataFrame(rows, "id long, x double, y double")
+    filled = features.handle_missing(table, ["x", "y"], "median").orderBy("id").collect()
+    assert [(r["x"], r["y"]) for r in filled] == [(1.0, None), (2.0, None), (90.0, None), (2.0, None), (2.0, None)]
