@@ -22,17 +22,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Memo(dict):
-    """A cache of ``compute(key)`` for short keys that starts afresh once it holds ``limit`` of them."""
+    """A cache of ``compute(key)`` for short keys that holds about ``limit`` of them.
+
+    Once half full, it sets its keys aside; those asked for again come back, and
+    the rest are dropped the next time. So frequent keys stay.
+    """
 
     def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute, self.limit = compute, limit
+        self.aside: dict = {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self.compute(key)
+        value = self.aside.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= 64:
+            if len(self) >= self.limit // 2:
+                self.aside = dict(self)
+                self.clear()
             self[key] = value
         return value
 

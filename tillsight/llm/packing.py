@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from unicodedata import is_normalized
 
@@ -27,15 +28,20 @@ END = 0
 PUNCTUATION = ".,;:!?#$%&*)]}"
 #: Pieces that one task packs together.
 GROUP = 20_000
+#: Documents whose ids are returned together.
+SLICE = 500
 
 
-def word_encoder(tokenizer: Tokenizer) -> Memo:
+@lru_cache(maxsize=1)
+def word_encoder(model: str) -> Memo:
     """Maps a word without white space to its ids, as little-endian unsigned 32-bit numbers.
 
-    Gives what the tokenizer gives. Plain letters, which its rules neither
-    normalize nor split, go straight to the merges, and punctuation after a
-    letter is encoded on its own.
+    Gives what the tokenizer described by ``model`` (JSON) gives. Plain letters,
+    which its rules neither normalize nor split, go straight to the merges, and
+    punctuation after a letter is encoded on its own. The tasks that a Python
+    worker runs one after the other share the tokenizer and its known words.
     """
+    tokenizer = Tokenizer.from_str(model)
     spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     merge = tokenizer.model.tokenize
 
@@ -53,7 +59,7 @@ def word_encoder(tokenizer: Tokenizer) -> Memo:
                 return known[head] + known[word[len(head):]]
         return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    known = Memo(encode, 800_000)
+    known = Memo(encode)
     return known
 
 
@@ -73,9 +79,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     step = 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_encoder(Tokenizer.from_str(model))
+        ids_of = word_encoder(model)
         end = np.array([END], "<u4").tobytes()
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, whole.num_rows, SLICE)):
             rows, pieces, starts, ids = [], [], [], []
             for row, text in enumerate(batch.column("text")):
                 words = (text.as_py() or "").replace("\n", " ").split(" ")
