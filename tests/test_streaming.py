@@ -101,6 +101,24 @@ def test_stream_ingest_matches_batch_across_restarts(spark, odd):
     expected = duck(odd).execute(reference_sql("tillsight.streaming", "pos_feed_stream_ingest")).fetchall()
     ok, why = rows_equal([tuple(r) for r in merged.collect()], expected)
     assert ok, why
+    written = [spark.read.parquet(f"{root}/winners/batch_id={n}").count() for n in range(3)]
+    messages = [spark.read.parquet(p).count() for p in paths]
+    assert all(0 < w <= m for w, m in zip(written, messages))
+
+
+def test_closed_windows_are_written_once_and_not_carried_on(spark, odd):
+    paths = _chunks(spark, odd, 4)
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    root = tempfile.mkdtemp(prefix="live-state-")
+    _stage(paths, 4, landing)
+    jobs.run_live_revenue(spark, landing, root, max_files_per_trigger=1)
+    closed = state.read_before(spark, root, "closed", None, jobs.HOURLY)
+    windows = closed.select("store_id", "window_start")
+    assert closed.count() == windows.distinct().count() > 0
+    left = state.read_latest(spark, root, "open", None, jobs.HOURLY)
+    mark = state.read_latest(spark, root, "progress", None, jobs.PROGRESS).first()[0]
+    assert left.count() < closed.count()
+    assert all((mark - row["window_start"]).total_seconds() < 3600 + jobs.LATE_AFTER_SECONDS for row in left.collect())
 
 
 def test_daily_customer_estimates_within_tolerance(spark, odd):

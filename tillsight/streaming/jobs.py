@@ -103,10 +103,10 @@ HOURLY = T.StructType([T.StructField("store_id", T.LongType()),
                        T.StructField("window_start", T.TimestampType()),
                        T.StructField("revenue", REVENUE),
                        T.StructField("messages", T.LongType())])
-SLIDING = T.StructType([T.StructField("channel", T.StringType()),
-                        T.StructField("window_start", T.TimestampType()),
-                        T.StructField("revenue", REVENUE),
-                        T.StructField("messages", T.LongType())])
+CHANNEL_HOURS = T.StructType([T.StructField("channel", T.StringType()),
+                              T.StructField("hour", T.TimestampType()),
+                              T.StructField("revenue", REVENUE),
+                              T.StructField("messages", T.LongType())])
 
 
 def _new_messages(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -122,6 +122,12 @@ def _line_value() -> F.Column:
     return (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast(REVENUE)
 
 
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partial revenues and message counts added up per key."""
+    return rows.groupBy(*keys).agg(F.sum("revenue").cast(REVENUE).alias("revenue"),
+                                   F.sum("messages").alias("messages"))
+
+
 def live_revenue_step(root: str, delay_seconds: int = LATE_AFTER_SECONDS):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -129,7 +135,7 @@ def live_revenue_step(root: str, delay_seconds: int = LATE_AFTER_SECONDS):
         fresh = fresh.persist()
         try:
             state.write_batch(fresh.select("message_id"), root, "seen", batch_id)
-            carried = state.read_before(spark, root, "progress", batch_id, PROGRESS) \
+            carried = state.read_latest(spark, root, "progress", batch_id, PROGRESS) \
                 .agg(F.max("max_event_time").alias("carried"))
             with_carry = fresh.crossJoin(F.broadcast(carried))
             ranked = prior_max(with_carry, ["received_at", "message_id"], "event_time",
@@ -141,50 +147,39 @@ def live_revenue_step(root: str, delay_seconds: int = LATE_AFTER_SECONDS):
                 "message_id", "received_at", "event_time",
                 F.floor(F.col("__lag") / F.lit(1_000_000)).cast("long").alias("lateness_seconds"))
             state.write_batch(late, root, "late", batch_id)
-            progress = ranked.agg(F.greatest(F.max("event_time"), F.max("carried")).alias("max_event_time"))
+            progress = ranked.agg(F.max("event_time").alias("newest")).crossJoin(carried) \
+                .select(F.greatest("newest", "carried").alias("max_event_time"))
             state.write_batch(progress, root, "progress", batch_id)
             kept = ranked.filter(~F.col("__late") & (F.col("action") == "add"))
-            hourly = kept.groupBy("store_id", utc_hour_start("event_time").alias("window_start")).agg(
-                F.sum(_line_value()).cast(REVENUE).alias("revenue"),
-                F.count(F.lit(1)).alias("messages"))
-            state.write_batch(hourly, root, "hourly", batch_id)
-            starts = F.transform(F.sequence(F.lit(0), F.lit(SLIDING_HOURS - 1)),
-                                 lambda k: utc_hour_start("event_time") - F.make_dt_interval(
-                                     F.lit(0), k, F.lit(0), F.lit(0)))
-            sliding = kept.select("channel", F.explode(starts).alias("window_start"),
-                                  _line_value().alias("value")) \
-                .groupBy("channel", "window_start").agg(
-                    F.sum("value").cast(REVENUE).alias("revenue"), F.count(F.lit(1)).alias("messages"))
-            state.write_batch(sliding, root, "sliding", batch_id)
-            _emit_closed_windows(spark, root, batch_id, delay_seconds)
+            value = kept.withColumns({"revenue": _line_value(), "messages": F.lit(1),
+                                      "hour": utc_hour_start("event_time")})
+            state.write_batch(_totals(value, "channel", "hour"), root, "channel_hours", batch_id)
+            hourly = _totals(value.withColumnRenamed("hour", "window_start"), "store_id", "window_start")
+            _settle_windows(spark, root, batch_id, hourly, delay_seconds)
             ranked.unpersist()
         finally:
             fresh.unpersist()
     return step
 
 
-def _hourly_totals(spark: SparkSession, root: str, upto: int | None) -> DataFrame:
-    parts = state.read_before(spark, root, "hourly", None if upto is None else upto + 1, HOURLY)
-    return parts.groupBy("store_id", "window_start").agg(
-        F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("messages").alias("messages"))
-
-
-def _emit_closed_windows(spark: SparkSession, root: str, batch_id: int, delay_seconds: int) -> None:
-    """Append hourly windows that no later message can change any more.
+def _settle_windows(spark: SparkSession, root: str, batch_id: int, hourly: DataFrame,
+                    delay_seconds: int) -> None:
+    """Add the batch's hourly totals to the open windows and set aside those that are final.
 
     Once the largest event time seen is ``delay`` past a window's end, every
-    later message for that window would be late, so its totals are final.
+    later message for that window would be late, so its totals are final: they
+    are written once, to ``closed``. Only open windows are carried to the next batch.
     """
-    mark = state.read_before(spark, root, "progress", batch_id + 1, PROGRESS) \
-        .agg(F.max("max_event_time").alias("mark"))
-    totals = _hourly_totals(spark, root, batch_id).crossJoin(F.broadcast(mark))
-    closed = totals.filter(
-        F.unix_micros("window_start") + F.lit(3600 * 1_000_000)
-        <= F.unix_micros("mark") - F.lit(delay_seconds * 1_000_000)).drop("mark")
-    emitted = state.read_before(spark, root, "emitted", batch_id, HOURLY)
-    fresh = closed.join(emitted.select("store_id", "window_start"), ["store_id", "window_start"],
-                        "left_anti")
-    state.write_batch(fresh, root, "emitted", batch_id)
+    mark = state.read_latest(spark, root, "progress", batch_id + 1, PROGRESS)
+    carried = state.read_latest(spark, root, "open", batch_id, HOURLY)
+    windows = _totals(carried.unionByName(hourly), "store_id", "window_start") \
+        .crossJoin(F.broadcast(mark)).withColumn("final", F.coalesce(
+            F.unix_micros("window_start") + F.lit((3600 + delay_seconds) * 1_000_000)
+            <= F.unix_micros("max_event_time"), F.lit(False))).persist()
+    columns = HOURLY.fieldNames()
+    state.write_batch(windows.filter("final").select(*columns), root, "closed", batch_id)
+    state.write_batch(windows.filter("not final").select(*columns), root, "open", batch_id)
+    windows.unpersist()
 
 
 def run_live_revenue(spark: SparkSession, source: str, root: str,
@@ -199,8 +194,9 @@ def _live_root(spark: SparkSession, base: str) -> tuple[str, str]:
 
 
 def store_hourly_result(spark: SparkSession, root: str) -> DataFrame:
-    totals = _hourly_totals(spark, root, None)
-    return totals.select("store_id", "window_start",
+    windows = state.read_before(spark, root, "closed", None, HOURLY).unionByName(
+        state.read_latest(spark, root, "open", None, HOURLY))
+    return windows.select("store_id", "window_start",
                          (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                          "revenue", "messages")
 
@@ -213,9 +209,10 @@ def live_store_hourly_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sliding_result(spark: SparkSession, root: str) -> DataFrame:
-    parts = state.read_before(spark, root, "sliding", None, SLIDING)
-    totals = parts.groupBy("channel", "window_start").agg(
-        F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("messages").alias("messages"))
+    hours = _totals(state.read_before(spark, root, "channel_hours", None, CHANNEL_HOURS), "channel", "hour")
+    starts = F.sequence(F.col("hour") - F.expr(f"INTERVAL {SLIDING_HOURS - 1} HOURS"), F.col("hour"),
+                        F.expr("INTERVAL 1 HOUR"))
+    totals = _totals(hours.withColumn("window_start", F.explode(starts)), "channel", "window_start")
     return totals.select("channel", "window_start",
                          (F.col("window_start") + F.expr("INTERVAL 24 HOURS")).alias("window_end"),
                          "revenue", "messages")
@@ -259,20 +256,12 @@ def customer_totals_step(root: str):
             state.write_batch(pairs, root, "pairs", batch_id)
             # Orders first seen in this batch: the partition just written.
             counts = state.read_latest(spark, root, "pairs", batch_id + 1, PAIRS) \
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_orders"))
+                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
             spend = adds.groupBy("customer_id").agg(
-                F.sum(_line_value()).cast(REVENUE).alias("d_revenue"),
-                F.max("event_time").alias("d_last"))
-            delta = spend.join(counts, "customer_id", "full_outer")
-            previous = state.read_latest(spark, root, "totals", batch_id, TOTALS)
-            if previous is None:
-                previous = state.empty_like(spark, TOTALS)
-            merged = previous.join(delta, "customer_id", "full_outer").select(
-                "customer_id",
-                (F.coalesce("orders", F.lit(0)) + F.coalesce("d_orders", F.lit(0))).cast("long").alias("orders"),
-                (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_revenue", F.lit(0))).cast(REVENUE).alias("revenue"),
-                F.greatest("last_event_time", "d_last").alias("last_event_time"))
-            state.write_batch(merged, root, "totals", batch_id)
+                F.sum(_line_value()).cast(REVENUE).alias("revenue"),
+                F.max("event_time").alias("last_event_time"))
+            added = spend.join(counts, "customer_id", "left").fillna(0, ["orders"])
+            state.write_batch(added.select(*TOTALS.fieldNames()), root, "added", batch_id)
         finally:
             fresh.unpersist()
     return step
@@ -282,8 +271,9 @@ def run_customer_totals(spark: SparkSession, source: str, root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     state.run_available(feed_stream(spark, source, max_files_per_trigger), customer_totals_step(root),
                         os.path.join(root, "_checkpoint"))
-    latest = state.read_latest(spark, root, "totals", None, TOTALS)
-    return latest if latest is not None else state.empty_like(spark, TOTALS)
+    return state.read_before(spark, root, "added", None, TOTALS).groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").cast(REVENUE).alias("revenue"),
+        F.max("last_event_time").alias("last_event_time"))
 
 
 def live_customer_running_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -318,8 +308,7 @@ def run_daily_customers(spark: SparkSession, source: str, root: str, lg_k: int =
         .option("checkpointLocation", os.path.join(root, "_checkpoint")) \
         .trigger(availableNow=True).start()
     query.awaitTermination()
-    latest = state.read_latest(spark, root, "daily", None, DAILY)
-    return latest if latest is not None else state.empty_like(spark, DAILY)
+    return state.read_latest(spark, root, "daily", None, DAILY)
 
 
 def approx_live_daily_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -330,38 +319,13 @@ def approx_live_daily_customers(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------ streaming merge
 
-WINNER_KEYS = T.StructType([T.StructField("order_id", T.LongType()),
-                            T.StructField("line_no", T.IntegerType()),
-                            T.StructField("received_at", T.TimestampType()),
-                            T.StructField("message_id", T.LongType())])
-LINES = T.StructType([f for f in schemas.ORDER_LINES.fields])
-
-
-def ingest_step(root: str, base: str):
+def ingest_step(root: str):
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         state.write_batch(cleaning.quarantine(batch), root, "quarantine", batch_id)
         fresh = _new_messages(batch, root, batch_id).persist()
         try:
             state.write_batch(fresh.select("message_id"), root, "seen", batch_id)
-            winners = feed_merge.winning_messages(fresh)
-            keys = state.read_latest(spark, root, "keys", batch_id, WINNER_KEYS)
-            if keys is None:
-                keys = state.empty_like(spark, WINNER_KEYS)
-            # A line already won by a later (or equal-time, larger-id) message keeps it.
-            older = keys.select("order_id", "line_no", F.struct("received_at", "message_id").alias("k"))
-            effective = winners.join(older, ["order_id", "line_no"], "left") \
-                .filter(F.col("k").isNull() | (F.struct("received_at", "message_id") > F.col("k"))) \
-                .drop("k")
-            new_keys = keys.join(effective.select("order_id", "line_no"), ["order_id", "line_no"],
-                                 "left_anti").unionByName(
-                effective.select("order_id", "line_no", "received_at", "message_id"))
-            state.write_batch(new_keys, root, "keys", batch_id)
-            lines = state.read_latest(spark, root, "lines", batch_id, LINES)
-            if lines is None:
-                lines = tables.order_lines(spark, base).dropDuplicates(["order_id", "line_no"])
-            merged = feed_merge.apply_messages(lines, effective, tables.products(spark, base))
-            state.write_batch(merged, root, "lines", batch_id)
+            state.write_batch(feed_merge.winning_messages(fresh), root, "winners", batch_id)
         finally:
             fresh.unpersist()
     return step
@@ -369,12 +333,17 @@ def ingest_step(root: str, base: str):
 
 def run_stream_ingest(spark: SparkSession, base: str, source: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    state.run_available(feed_stream(spark, source, max_files_per_trigger), ingest_step(root, base),
+    """Merge on read: a micro-batch writes only its own winning message for each line.
+
+    Reading picks the latest of them for each line and applies it to the order
+    lines as they are now, so the work of a batch does not grow with the table.
+    """
+    state.run_available(feed_stream(spark, source, max_files_per_trigger), ingest_step(root),
                         os.path.join(root, "_checkpoint"))
-    latest = state.read_latest(spark, root, "lines", None, LINES)
-    if latest is None:
-        return tables.order_lines(spark, base).dropDuplicates(["order_id", "line_no"])
-    return latest.select(*feed_merge.LINE_COLUMNS)
+    message = cleaning.clean_transactions(spark.createDataFrame([], schemas.POS_FEED)).schema
+    winners = feed_merge.winning_messages(state.read_before(spark, root, "winners", None, message))
+    lines = tables.order_lines(spark, base).dropDuplicates(["order_id", "line_no"])
+    return feed_merge.apply_messages(lines, winners, tables.products(spark, base))
 
 
 def pos_feed_stream_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -97,11 +97,11 @@ def keys_before(spark: SparkSession, root: str, table: str, batch_id: int,
 
 
 def read_latest(spark: SparkSession, root: str, table: str, batch_id: int | None,
-                schema: T.StructType) -> DataFrame | None:
-    """The newest partition with batch_id < ``batch_id`` (a snapshot), or None."""
+                schema: T.StructType) -> DataFrame:
+    """The newest partition with batch_id < ``batch_id`` (a snapshot); no rows if there is none."""
     ids = [b for b in batch_ids(spark, root, table) if batch_id is None or b < batch_id]
     if not ids:
-        return None
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(root, table, f"batch_id={ids[-1]}"))
 
 
@@ -114,11 +114,3 @@ def run_available(stream: DataFrame, step, checkpoint: str, trigger_once: bool =
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def max_of(df: DataFrame, column: str, alias: str) -> DataFrame:
-    return df.agg(F.max(column).alias(alias))
