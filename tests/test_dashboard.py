@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillsight.operators import measures
 from tillsight.plans.dashboard import jobs
 from tillsight.plans.sql import reference_sql
+from tillsight.sources import tables
 
 from oracle import check_against_sql
 
@@ -24,3 +27,43 @@ def test_matches_reference_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, base)
     check_against_sql(df, reference_sql("tillsight.plans.dashboard", name), base, rel=1e-9)
+
+
+@pytest.mark.parametrize("name, relations", [
+    ("monthly_revenue_trend", 1), ("declining_periods", 1), ("revenue_volatility", 1),
+    ("growth_trend", 2), ("store_performance_scorecard", 2)])
+def test_reads_each_table_once(spark, sf001, name, relations):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == relations
+
+
+def test_growth_by_year_adds_up_the_months(spark, sf001):
+    months = jobs.growth_trend(spark, sf001).groupBy(
+        F.year("month").alias("y"), "product_category").agg(F.sum("revenue").alias("revenue"))
+    expected = {(r["y"], r["product_category"]): r["revenue"] for r in months.collect()}
+    years = jobs.growth_trend(spark, sf001, "year").collect()
+    assert {(r["year"].year, r["product_category"]): r["revenue"] for r in years} == expected
+    for r in years:
+        assert r["prev_revenue"] == expected.get((r["year"].year - 1, r["product_category"]))
+
+
+def test_slices_by_store_and_customer_segment(spark, sf001):
+    every = jobs.slice_sales(spark, sf001, countries=None, categories=None)
+    shoppers = tables.shoppers(spark, sf001)
+    segment = shoppers.where("customer_segment is not null").first()["customer_segment"]
+    store = every.where("store_id is not null").first()["store_id"]
+    members = {r["customer_id"] for r in shoppers.where(F.col("customer_segment") == segment).collect()}
+    expected = {(r["order_id"], r["line_no"]) for r in every.collect()
+                if r["store_id"] == store and r["customer_id"] in members}
+    got = jobs.slice_sales(spark, sf001, countries=None, categories=None, stores=[store], segments=[segment])
+    assert {(r["order_id"], r["line_no"]) for r in got.collect()} == expected
+
+
+def test_measure_with_a_filter_replaced(spark):
+    lines = spark.createDataFrame([("A", "x", 1), ("A", "y", 2), ("B", "y", 4), ("C", "x", 8)],
+                                  "country string, category string, sales int") \
+        .withColumn("sales", F.col("sales").cast("decimal(18,4)"))
+    out = measures.calculate_measure(lines, "sales", ["country", "category"], ["category"], "y_sales",
+                                     instead=F.col("category") == "y")
+    assert {(r["country"], r["category"]): r["y_sales"] for r in out.collect()} == {
+        ("A", "x"): 2, ("A", "y"): 2, ("B", "y"): 4, ("C", "x"): None}

@@ -34,3 +34,11 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     check_against_sql(df, reference_sql("tillsight.plans.seasonal", name), odd)
+
+
+@pytest.mark.parametrize("name", [
+    "latest_season_growth", "season_growth", "country_latest_growth", "season_product_growth",
+    "season_channel_growth", "category_performance", "product_performance", "growth_drivers"])
+def test_reads_the_sales_lines_once(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

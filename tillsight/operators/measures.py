@@ -41,22 +41,23 @@ def calendar_growth(agg: DataFrame, period: str, keys: Sequence[str], measure: s
     so a missing month yields NULL rather than an older row. With
     ``null_safe`` a NULL key is compared to the previous period's NULL key.
     """
-    prev = agg.select(F.add_months(F.col(period), months).alias(period), *keys,
-                      F.col(measure).alias(f"prev_{measure}"))
-    cond = [agg[period] == prev[period]]
-    for k in keys:
-        cond.append(agg[k].eqNullSafe(prev[k]) if null_safe else agg[k] == prev[k])
-    joined = agg.join(prev, cond, "left").select(agg["*"], prev[f"prev_{measure}"])
+    earlier = F.lag(F.struct(period, measure)).over(Window.partitionBy(*keys).orderBy(period))
+    follows = F.add_months(F.col(f"__earlier.{period}"), months) == F.col(period)
+    for k in keys if not null_safe else ():
+        follows = follows & F.col(k).isNotNull()
+    joined = agg.withColumn("__earlier", earlier) \
+        .withColumn(f"prev_{measure}", F.when(follows, F.col(f"__earlier.{measure}"))).drop("__earlier")
     return joined.withColumn(
         f"{measure}_growth",
         ratio(F.col(measure) - F.col(f"prev_{measure}"), F.col(f"prev_{measure}")))
 
 
-def growth_trend(lines: DataFrame, period: str = "month", by: Sequence[str] = ()) -> DataFrame:
-    """Revenue and profit per period and segment, with growth on the previous month."""
+def growth_trend(lines: DataFrame, period: str = "month", by: Sequence[str] = (),
+                 months: int = 1) -> DataFrame:
+    """Revenue and profit per period of ``months`` and segment, with growth on the previous period."""
     agg = lines.groupBy(period, *by).agg(total("total_sales").alias("revenue"),
                                          total("profit").alias("profit"))
-    return calendar_growth(agg, period, by, "revenue")
+    return calendar_growth(agg, period, by, "revenue", months)
 
 
 def drill_down(lines: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
@@ -82,19 +83,18 @@ def monthly_series(lines: DataFrame, period: str = "month", measures: dict | Non
                    ) -> DataFrame:
     """Monthly totals with every month between the first and last present.
 
-    The month grid is generated from the observed bounds (one small row), so
-    months without lines appear with zero.
+    Each month present also fills the gap up to the next one, so months
+    without lines appear with zero.
     """
     measures = measures or {"revenue": total("total_sales")}
     agg = lines.groupBy(period).agg(*[expr.alias(name) for name, expr in measures.items()])
-    bounds = agg.agg(F.min(period).alias("lo"), F.max(period).alias("hi"))
-    grid = bounds.select(F.explode(month_range("lo", "hi")).alias(period))
-    filled = grid.join(agg, on=period, how="left")
-    zero_filled = []
-    for name in measures:
-        dtype = agg.schema[name].dataType
-        zero_filled.append(F.coalesce(F.col(name), F.lit(0).cast(dtype)).alias(name))
-    return filled.select(period, *zero_filled)
+    following = F.lead(period).over(Window.orderBy(period))
+    filled = agg.filter(F.col(period).isNotNull()) \
+        .withColumn("__last", F.coalesce(F.add_months(following, -1), F.col(period))) \
+        .withColumn("__month", F.explode(month_range(period, "__last")))
+    return filled.select(F.col("__month").alias(period), *[
+        F.coalesce(F.when(F.col("__month") == F.col(period), F.col(name)),
+                   F.lit(0).cast(agg.schema[name].dataType)).alias(name) for name in measures])
 
 
 def declining_periods(monthly: DataFrame, period: str = "month",
@@ -145,9 +145,11 @@ def purchase_patterns(order_totals: DataFrame, segment: str) -> DataFrame:
 
 
 def calculate_measure(lines: DataFrame, measure: str, by: Sequence[str],
-                      removed: Sequence[str], alias: str) -> DataFrame:
+                      removed: Sequence[str], alias: str, instead: Column | None = None) -> DataFrame:
     """The measure per ``by`` group next to the same measure with the ``removed``
     keys taken out of the filter context (a coarser total per remaining keys).
+    ``instead``, a condition on the ``by`` keys, replaces the filter taken out:
+    the coarser total then counts only the groups that meet it.
 
     The coarse total is a window sum over the small aggregate, so the lines
     are aggregated once. NULL keys form their own groups and totals.
@@ -155,7 +157,8 @@ def calculate_measure(lines: DataFrame, measure: str, by: Sequence[str],
     kept = [k for k in by if k not in removed]
     agg = lines.groupBy(*by).agg(total(measure).alias(measure))
     w = Window.partitionBy(*kept) if kept else Window.partitionBy()
-    return agg.withColumn(alias, F.sum(measure).over(w).cast(DEC))
+    counted = F.col(measure) if instead is None else F.when(instead, F.col(measure))
+    return agg.withColumn(alias, F.sum(counted).over(w).cast(DEC))
 
 
 def promo_split(lines: DataFrame, by: Sequence[str], flag: str = "is_promo",

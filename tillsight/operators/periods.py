@@ -1,8 +1,9 @@
 """Comparisons of a period with the one before it.
 
 "Previous" means the period key minus one step (a year, a month), never the
-previous row: a season after a gap has no predecessor. These joins run on
-aggregated tables (one row per period and entity), so they are small.
+previous row: a season after a gap has no predecessor. All take a table with
+one row per period and entity and look back with a window over it, so the rows
+it was summed from are read once.
 """
 
 from __future__ import annotations
@@ -12,52 +13,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.aggregates import latest_period
 
-
-def _shifted(agg: DataFrame, period: str, keys: Sequence[str], measures: Sequence[str],
-             suffix: str, step) -> DataFrame:
-    """The aggregate re-keyed so that period p holds the values of period p - step."""
-    if callable(step):
-        shifted = step(F.col(period))
-    else:
-        shifted = F.col(period) + F.lit(step)
-    return agg.select(
-        shifted.alias(period), *[F.col(k) for k in keys],
-        *[F.col(m).alias(f"{m}{suffix}") for m in measures])
+def _with_previous(agg: DataFrame, period: str, keys: Sequence[str], measures: Sequence[str],
+                   suffix: str, step: int) -> DataFrame:
+    """Add the previous period's measures, and whether there is such a period (``__follows``)."""
+    earlier = F.lag(F.struct(period, *measures)).over(Window.partitionBy(*keys).orderBy(period))
+    follows = F.col(f"__earlier.{period}") + F.lit(step) == F.col(period)
+    for key in keys:
+        follows = follows & F.col(key).isNotNull()
+    return agg.withColumn("__earlier", earlier) \
+        .withColumn("__follows", F.coalesce(follows, F.lit(False))) \
+        .select(*agg.columns, "__follows", *[
+            F.when(F.col("__follows"), F.col(f"__earlier.{m}")).alias(f"{m}{suffix}") for m in measures])
 
 
 def previous_period_inner(agg: DataFrame, period: str, measures: Sequence[str],
-                          suffix: str = "_prev", step=1) -> DataFrame:
+                          suffix: str = "_prev", step: int = 1) -> DataFrame:
     """Periods that have a direct predecessor, with its measures alongside."""
-    prev = _shifted(agg, period, [], measures, suffix, step)
-    return agg.join(prev, on=period, how="inner")
+    return _with_previous(agg, period, [], measures, suffix, step).filter("__follows").drop("__follows")
 
 
 def previous_period_left(agg: DataFrame, period: str, keys: Sequence[str],
-                         measures: Sequence[str], suffix: str = "_prev", step=1) -> DataFrame:
+                         measures: Sequence[str], suffix: str = "_prev", step: int = 1) -> DataFrame:
     """Every (period, entity) with the entity's previous-period measures or NULL.
 
-    Plain equality: a NULL entity key never finds a predecessor.
+    A NULL entity key never has a predecessor.
     """
-    prev = _shifted(agg, period, keys, measures, suffix, step)
-    cond = [agg[period] == prev[period]] + [agg[k] == prev[k] for k in keys]
-    joined = agg.join(prev, on=cond, how="left")
-    return joined.select(agg["*"], *[prev[f"{m}{suffix}"] for m in measures])
+    return _with_previous(agg, period, keys, measures, suffix, step).drop("__follows")
 
 
-def latest_period_rows(df: DataFrame, period: str) -> DataFrame:
-    """Rows whose period equals the overall maximum (one-row broadcast semi join)."""
-    latest = latest_period(df, period, "__latest")
-    return df.join(F.broadcast(latest), F.col(period) == F.col("__latest"), "left_semi")
+def latest_period_rows(agg: DataFrame, period: str) -> DataFrame:
+    """Rows of the largest period."""
+    return agg.withColumn("__latest", F.max(period).over(Window.partitionBy())) \
+        .filter(F.col(period) == F.col("__latest")).drop("__latest")
 
 
 def latest_vs_previous(agg: DataFrame, period: str, measures: Sequence[str],
-                       suffix: str = "_prev", step=1) -> DataFrame:
+                       suffix: str = "_prev", step: int = 1) -> DataFrame:
     """The latest period next to the one before; no row if that one is missing."""
-    latest = latest_period_rows(agg, period)
-    prev = _shifted(agg, period, [], measures, suffix, step)
-    return latest.join(prev, on=period, how="inner")
+    paired = _with_previous(agg, period, [], measures, suffix, step)
+    return latest_period_rows(paired, period).filter("__follows").drop("__follows")
 
 
 def lag_measure(df: DataFrame, keys: Sequence[str], order: str, measure: str,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -301,15 +301,12 @@ def season_channel_growth(v: DataFrame) -> DataFrame:
     """Each channel's seasonal revenue against its previous season, and its
     contribution to the whole view's growth (change over last season's total)."""
     agg = group_totals(v, ["season_year", "purchase_type"], {"sales": "total_sales"})
-    paired = previous_period_left(agg, "season_year", ["purchase_type"], ["sales"],
-                                  suffix="_prev")
-    season_totals = group_totals(agg, "season_year", {"prev_total": "sales"}) \
-        .select((F.col("season_year") + 1).alias("season_year"), "prev_total")
-    joined = paired.join(season_totals, on="season_year", how="left")
-    return joined.select(
+    agg = agg.withColumn("total", F.sum("sales").over(Window.partitionBy("season_year")))
+    paired = previous_period_left(agg, "season_year", ["purchase_type"], ["sales", "total"], suffix="_prev")
+    return paired.select(
         "season_year", "purchase_type", "sales", F.col("sales_prev").alias("prev_sales"),
         growth_rate("sales", "sales_prev").alias("growth"),
-        ratio(F.col("sales") - F.col("sales_prev"), "prev_total").alias("contribution"),
+        ratio(F.col("sales") - F.col("sales_prev"), "total_prev").alias("contribution"),
     )
 
 

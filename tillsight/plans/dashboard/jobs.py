@@ -37,6 +37,8 @@ SLICER_DATES = (datetime.date(2021, 11, 1), datetime.date(2022, 1, 31))
 SLICER_COUNTRIES = ("Germany", "France")
 SLICER_CATEGORIES = ("Toys", "Decorations")
 
+GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
 SLICE_COLUMNS = ("order_id", "line_no", "order_ts", "customer_id", "store_id", "product_id",
                  "quantity", "total_sales", "profit", "is_promo")
 
@@ -44,9 +46,11 @@ SLICE_COLUMNS = ("order_id", "line_no", "order_ts", "customer_id", "store_id", "
 def slice_sales(spark: SparkSession, base: str,
                 dates: tuple[datetime.date, datetime.date] = SLICER_DATES,
                 countries: Sequence[str] | None = SLICER_COUNTRIES,
-                categories: Sequence[str] | None = SLICER_CATEGORIES) -> DataFrame:
+                categories: Sequence[str] | None = SLICER_CATEGORIES,
+                stores: Sequence[int] | None = None, segments: Sequence[str] | None = None) -> DataFrame:
     """Order lines matching the slicer: UTC order date in the inclusive range,
-    store country and product category among the chosen ones.
+    and store country, product category, store and customer segment among the
+    chosen ones (None: any).
 
     The date bounds become an instant range on ``order_ts`` that reaches the
     Parquet scan; dimension members are semi joins, so unknown stores or
@@ -63,6 +67,11 @@ def slice_sales(spark: SparkSession, base: str,
     if categories is not None:
         out = keep_members(out, tables.products(spark, base), "product_id", "product_category",
                            categories)
+    if stores is not None:
+        out = out.filter(F.col("store_id").isin(list(stores)))
+    if segments is not None:
+        out = keep_members(out, tables.shoppers(spark, base), "customer_id", "customer_segment",
+                           segments)
     return out.dropDuplicates(["order_id", "line_no"]).select(*SLICE_COLUMNS)
 
 
@@ -74,13 +83,14 @@ def sales_kpis(spark: SparkSession, base: str) -> DataFrame:
     return measures.sales_kpis(lines, ["order_year", "country"])
 
 
-def growth_trend(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly revenue and profit per product category with month-on-month growth."""
+def growth_trend(spark: SparkSession, base: str, grain: str = "month") -> DataFrame:
+    """Revenue and profit per month, quarter or year and product category, with
+    growth on the period before; ``grain`` also names the column of period starts."""
     lines = _lines(spark, base, "order_ts", "product_id", "total_sales", "profit")
     lines = attach(lines, tables.products(spark, base), "product_id", ["product_category"])
-    lines = lines.withColumn("month", cal.utc_month("order_ts"))
-    out = measures.growth_trend(lines, "month", ["product_category"])
-    return out.select("month", "product_category", "revenue", "profit", "prev_revenue",
+    lines = lines.withColumn(grain, F.trunc(cal.utc_month("order_ts"), grain))
+    out = measures.growth_trend(lines, grain, ["product_category"], GRAIN_MONTHS[grain])
+    return out.select(grain, "product_category", "revenue", "profit", "prev_revenue",
                       "revenue_growth")
 
 
