@@ -54,6 +54,13 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs()).count() == 0
 
 
+def test_bands_find_pairs_at_the_threshold():
+    for percent in (70, 80, 85, 95, 100):
+        alike = (percent / 100) ** near_duplicates.ROWS
+        found = 1 - (1 - alike) ** near_duplicates.bands_for(percent)  # in one of the two collections
+        assert 1 - found ** 2 <= 0.001
+
+
 def test_large_groups_keep_links_far_from_their_first_block(docs, monkeypatch):
     draw = random.Random(3)
     text = ["w%d" % draw.randrange(10 ** 6) for _ in range(150)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,11 @@ from xxhash import xxh3_64_intdigest
 from tillsight.llm.common import Memo, add_columns, components, join_counted, read_table, running_totals
 from tillsight.session import materialize
 
-#: Two collections of BANDS keys, each of ROWS minhashes, give BANDS * BANDS tables of keys of 2 * ROWS minhashes
-#: for 2 * BANDS * ROWS minhashes. A pair at a similarity of 0.85 shares a table with a probability of 0.9994.
-BANDS, ROWS = 13, 5
+#: Two collections of b band keys, each of ROWS minhashes, give b * b tables of keys of 2 * ROWS minhashes
+#: for 2 * b * ROWS minhashes.
+ROWS = 5
+#: Probability, at most, that a pair exactly at the threshold shares no table.
+MISSED = 0.001
 #: Shingles, and documents, that one block of the comparison holds.
 BLOCK_SHINGLES, BLOCK_DOCS = 400_000, 2_000
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -51,7 +54,13 @@ def shingle_hasher(width: int):
     return shingles
 
 
-def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def bands_for(percent: int) -> int:
+    """The fewest bands of each collection that keep to ``MISSED``; a shared table needs a match in both collections."""
+    alike = (percent / 100) ** ROWS
+    return 1 if alike >= 1 else math.ceil(math.log(1 - math.sqrt(1 - MISSED)) / math.log1p(-alike))
+
+
+def sketch(docs: DataFrame, width: int, bands: int, rows: int = ROWS) -> DataFrame:
     """(doc_id, n_shingles, digest, keys) of each text: set size, hash of the set, and band keys of both collections."""
     factors = np.random.default_rng(1).integers(0, 2 ** 63, 2 * bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -83,7 +92,7 @@ def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) ->
         StructField("keys", ArrayType(LongType()))], make).drop("text")
 
 
-def candidates(sketches: DataFrame, bands: int = BANDS) -> DataFrame:
+def candidates(sketches: DataFrame, bands: int) -> DataFrame:
     """Links (a, b) that join all documents sharing a table key, one for each document and key at most.
 
     A table key pairs a band of the first collection with one of the second. A
@@ -221,11 +230,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     without words is linked with nothing. Repeated rows give repeated rows, a
     row without doc_id has no component_id, and no rows give no rows.
     """
-    sketches = materialize(sketch(docs, width))
+    bands = bands_for(percent)
+    sketches = materialize(sketch(docs, width, bands))
     classes = materialize(sketches.groupBy("n_shingles", "digest").agg(
         F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("same"), F.count("*").alias("n")))
     distinct = sketches.join(classes.select(F.col("same").alias("doc_id")), "doc_id", "left_semi")
-    groups = components(candidates(distinct)).select(F.col("node").alias("doc_id"), F.col("component").alias("name"))
+    groups = components(candidates(distinct, bands)).select(F.col("node").alias("doc_id"), F.col("component").alias("name"))
     sized = groups.join(distinct.select("doc_id", "n_shingles"), "doc_id")
     found = components(confirmed(sized, docs, width, percent))
     named = classes.join(found.select(F.col("node").alias("same"), "component"), "same", "left").select(
