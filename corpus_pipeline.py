@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.llm import language, mixing, near_duplicates, packing, quality_rules
 from tillsight.llm.common import read_table
@@ -16,8 +17,14 @@ TARGETS = {"plain": 0.95, "toxic": 0.05}
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: without letters, or with words of which no language explains most."""
-    judged = language.predict(docs, language.train(docs))
+    """Drop documents in no known language: without letters, or with words of which no language explains most.
+
+    If no document names its language, none is known to compare with, and only those without letters are dropped.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.predict(docs, model)
     return judged.where(f"lang_pred <> '{language.UNKNOWN}' and score >= 0.5").select(docs.columns)
 
 
