@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import language, mixing, near_duplicates, packing, quality_rules
 from tillsight.llm.common import read_table
-from tillsight.session import checkpoint_dir
+from tillsight.session import checkpoint_dir, materialize
 
 
 #: Shares of all words after mixing; the quality rules have removed the noise before.
@@ -34,9 +34,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates (five words, 80 %)."""
-    extra = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates (five words, 80 %).
+
+    Rows are told apart by a number of their own, so one row of a group stays even if ids repeat or are missing.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    kept = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
