@@ -131,6 +131,16 @@ def test_mixing_meets_targets(docs, spark):
     assert mixing.draw(found.withColumn("rate", F.lit(2.0))).count() == 800
 
 
+def test_mixing_knows_every_telling_token(docs, spark):
+    # Made-up noise: each document has one of 80 signs of it, written in a way that no other document has.
+    sign = lambda k: "zz" + chr(97 + k % 80 // 10) + chr(97 + k % 10)
+    rows = [(k, f"{PROSE} {k}{sign(k).upper() if k % 3 else sign(k)}{k}") for k in range(800)]
+    rows += [(k, f"{PROSE} {k}") for k in range(800, 1600)]
+    labels = spark.createDataFrame([(k, "noise" if k < 800 else "plain") for k in range(1600)], "doc_id long, domain string")
+    found = mixing.mixed(docs(*rows), labels, {"plain": 0.5, "noise": 0.5})
+    assert found.where((F.col("posteriors.noise") > 0.9) != (F.col("doc_id") < 800)).count() == 0
+
+
 def test_archive_records_refer_to_their_response():
     payload = f"<article><p>{PROSE}</article>".encode()
     http = b"HTTP/1.1 200 OK\r\nServer: made-up\r\n\r\n" + payload

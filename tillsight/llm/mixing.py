@@ -15,8 +15,6 @@ from tillsight.session import materialize
 
 #: Labelled documents at most that the classifier is fitted on.
 LABELLED_DOCS = 4_000
-#: Telling words at most for each domain.
-WORDS = 60
 #: Shares of all words that the domains are to have.
 TARGETS = {"plain": 0.88, "noise": 0.06, "toxic": 0.06}
 #: Share of all words by which a target may be missed.
@@ -25,32 +23,33 @@ TOLERANCE = 1e-6
 
 @dataclass
 class Classifier:
-    """Telling words of some domains, and the posteriors of each combination of them in a text."""
+    """Telling tokens of some domains, and the posteriors of each combination of them in a text."""
 
     telling: list[list[str]]
     posteriors: dict[tuple[bool, ...], list[float]]
     prior: list[float]
 
-    def cell(self, words: Column) -> list[Column]:
-        """For each list of telling words, whether the text has any of them."""
-        return [F.arrays_overlap(words, F.array(*map(F.lit, found))) for found in self.telling]
+    def cell(self, tokens: Column) -> list[Column]:
+        """For each list of telling tokens, whether the text has any of them."""
+        return [F.arrays_overlap(tokens, F.split(F.lit(" ".join(found)), " ")) for found in self.telling]
 
-    def predict(self, words: Column) -> Column:
+    def predict(self, tokens: Column) -> Column:
         """An array with the probability of each domain."""
-        number = reduce(lambda n, has: 2 * n + has.cast("int"), self.cell(words), F.lit(0))
+        number = reduce(lambda n, has: 2 * n + has.cast("int"), self.cell(tokens), F.lit(0))
         return F.get(F.array(*(F.array(*map(F.lit, self.posteriors.get(cell, self.prior)))
                                for cell in product((False, True), repeat=len(self.telling)))), number)
 
 
-def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{SPACE_CLASS}+"), "")
+def tokens_of(text: Column) -> Column:
+    """The runs of letters, in lower case, and the runs of other characters between white space and letters."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0))
 
 
 def classify(labelled: DataFrame, domains: list[str]) -> Classifier:
-    """Fit the classifier to rows of (words, domain).
+    """Fit the classifier to rows of (tokens, domain).
 
-    Words that turn up in a far larger share of one domain's documents than of
-    the others' are telling. Which domains' telling words a text has is its
+    Tokens that turn up in a far larger share of one domain's documents than of
+    the others' are telling. Which domains' telling tokens a text has is its
     cell, and the labelled documents in that cell give the posteriors, drawn
     towards the prior where they are few.
     """
@@ -58,20 +57,19 @@ def classify(labelled: DataFrame, domains: list[str]) -> Classifier:
     sizes = dict(labelled.groupBy("domain").count().collect())
     every = max(1, sum(sizes.values()))
     counts = materialize(
-        labelled.select("domain", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        labelled.select("domain", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").agg(
             F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains))))
     telling = []
     for k, domain in enumerate(domains):
         inside = F.col(f"n{k}") / max(1, sizes.get(domain, 0))
         outside = (F.col("n") - F.col(f"n{k}") + 1) / (every - sizes.get(domain, 0) + 1)
-        found = [row["word"] for row in counts.where((inside > 10 * outside) & (inside >= 0.01) & (F.col(f"n{k}") >= 5)).orderBy(
-            (inside - outside).desc(), "word").limit(WORDS).collect()]
+        found = [row["token"] for row in counts.where((inside > 10 * outside) & (inside >= 0.01) & (F.col(f"n{k}") >= 5)).orderBy("token").collect()]
         if found:
             telling.append(found)
     prior = [(sizes.get(d, 0) + 1) / (every + len(domains)) for d in domains]
     model = Classifier(telling, {}, prior)
     cells: dict[tuple[bool, ...], list[float]] = {}
-    for *cell, domain, n in labelled.groupBy(*model.cell(F.col("words")), "domain").count().collect():
+    for *cell, domain, n in labelled.groupBy(*model.cell(F.col("tokens")), "domain").count().collect():
         cells.setdefault(tuple(cell), list(prior))[domains.index(domain)] += n
     model.posteriors = {cell: [x / sum(found) for x in found] for cell, found in cells.items()}
     return model
@@ -131,10 +129,11 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Da
     chosen = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").dropDuplicates(
         ["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(LABELLED_DOCS)
     model = classify(
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(words_of(F.col("text")).alias("words"), "domain"),
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(tokens_of(F.col("text")).alias("tokens"), "domain"),
         domains)
-    read = docs.withColumn("_words", words_of(F.col("text"))).withColumns({
-        "n_words": F.size("_words").cast("long"), "posteriors": model.predict(F.col("_words"))}).drop("_words")
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), f"{SPACE_CLASS}+"), "")
+    read = docs.withColumn("_tokens", tokens_of(F.col("text"))).withColumns({
+        "n_words": F.size(words).cast("long"), "posteriors": model.predict(F.col("_tokens"))}).drop("_tokens")
     steps = fit_rates(materialize(read.select("n_words", "posteriors")), list(targets.values()))
     return read.withColumn("rate", rate(F.col("posteriors"), steps)).withColumn(
         "posteriors", F.struct(*(F.get("posteriors", F.lit(i)).alias(d) for i, d in enumerate(domains))))
