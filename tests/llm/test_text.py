@@ -48,6 +48,15 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("wrapper", ["layout-with-sidebar", "no-sidebar", "page comments-open"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_marked_wrapper_of_the_article(wrapper, inner):
+    page = (f"<body><div>Home</div><div class='{wrapper}'><{inner}><h1>Title</h1><p>{PROSE}</p></{inner}>"
+            f"<div class=comments><article class=comment><p>{PROSE} Nice!</article></div></div><div>Imprint</div>")
+    text = html_text.main_text(page)
+    assert f"Title\n{PROSE}" in text and "Nice" not in text
+
+
 def test_language_field_sums_over_all_paths(monkeypatch):
     monkeypatch.setattr(language, "BLOCK", 3)
     draw = np.random.default_rng(4)

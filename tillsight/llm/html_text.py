@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,13 +37,33 @@ SIGMA = 1.0
 _MARK = re.compile("[a-z]+")
 
 
+#: In place of the number of a marked part: text that is never read.
+NEVER = -1
+
+
+@dataclass
+class _Part:
+    """A marked element, or an article in one, with the text that lies in no part further in."""
+
+    around: int
+    article: bool
+    preferred: bool  # lies in an article or main element that is read
+    chars: int = 0
+    tags: int = 1
+
+
 class _Lines(HTMLParser):
-    """Turns parser events into lines: (text, tags passed since the last line, open regions)."""
+    """Turns parser events into lines: (text, tags passed since the last line, open regions).
+
+    Marked elements are left out, but for those numbered in ``wrappers``; ``parts`` tells what they hold.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, number, skipped with all it holds
+        self.open: list[tuple[str, int, int]] = []  # name, number, and the part it is left out with, or 0
+        self.wrappers = wrappers
+        self.parts: dict[int, _Part] = {}
         self.text: list[str] = []
         self.tags = self.numbered = 0
         self.preferred: set[int] = set()
@@ -71,19 +92,32 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        skipped = bool(self.open and self.open[-1][2]) or tag in SKIPPED
-        if attrs and not skipped and tag not in ("html", "body", "main", "article"):
-            skipped = self.marked(attrs)
         self.numbered += 1
-        if tag in ("article", "main") and not skipped:
-            self.preferred.add(self.numbered)
-        self.open.append((tag, self.numbered, skipped))
+        part = self.open[-1][2] if self.open else 0
+        if part != NEVER:
+            article = tag in ("article", "main")
+            if tag in SKIPPED or attrs and not article and tag not in ("html", "body") and self.hidden(attrs):
+                part = NEVER
+            elif article and not part:
+                self.preferred.add(self.numbered)
+            elif tag not in ("html", "body") and self.numbered not in self.wrappers:
+                marked = self.marked(attrs)
+                if marked or article:
+                    self.parts[self.numbered] = _Part(
+                        part, not marked, any(number in self.preferred for _, number, _ in self.open))
+                    part = self.numbered
+                elif part:
+                    self.parts[part].tags += 1
+        self.open.append((tag, self.numbered, part))
 
     @staticmethod
     def marked(attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(_MARK.findall(value.lower()))
+                   for name, value in attrs)
+
+    @staticmethod
+    def hidden(attrs: list[tuple[str, str | None]]) -> bool:
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and not MARKS.isdisjoint(_MARK.findall(value.lower())):
-                return True
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
@@ -107,8 +141,47 @@ class _Lines(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        part = self.open[-1][2] if self.open else 0
+        if not part:
             self.text.append(data)
+        elif part != NEVER:
+            self.parts[part].chars += len(data.strip())
+
+    def around_content(self) -> frozenset[int]:
+        """Marked elements that hold the article itself, such as a layout named after its sidebar.
+
+        They do if an article in them outweighs all text outside, or if no line
+        outside comes near their ratio of text to tags. Where an article or main
+        element outside has text, only marked elements within it can.
+        """
+        found = any(not self.preferred.isdisjoint(regions) for _, _, regions in self.lines)
+        for articles in (True, False):
+            parts = {n: p for n, p in self.parts.items() if p.chars and p.preferred >= found and (p.article or not articles)}
+            if not parts:
+                continue
+            best = max(parts, key=lambda n: parts[n].chars)
+            ratio = 0.5 * parts[best].chars / parts[best].tags
+            if articles and sum(len(text) for text, _, _ in self.lines) >= parts[best].chars:
+                continue
+            if any(len(text) >= ratio * max(1, tags) for text, tags, regions in self.lines
+                   if not articles or not self.preferred.isdisjoint(regions)):
+                continue
+            chain = [best]
+            while self.parts[chain[-1]].around:
+                chain.append(self.parts[chain[-1]].around)
+            chain.reverse()
+            if not articles:  # parts further in than the first with content stay out
+                chain = chain[:1 + next(k for k, n in enumerate(chain) if 2 * self.parts[n].chars >= ratio * self.parts[n].tags)]
+            return frozenset(chain)
+        return frozenset()
+
+
+def parse(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(wrappers)
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    return parser
 
 
 def smooth(values: list[float], sigma: float = SIGMA) -> list[float]:
@@ -136,10 +209,10 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
+    parser = parse(html)
+    wrappers = parser.around_content()
+    if wrappers:
+        parser = parse(html, wrappers)
     lines = parser.lines
     if not lines:
         return ""
