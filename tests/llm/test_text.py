@@ -57,6 +57,14 @@ def test_marked_wrapper_of_the_article(wrapper, inner):
     assert f"Title\n{PROSE}" in text and "Nice" not in text
 
 
+@pytest.mark.parametrize("page", [
+    f"<div><h1>Title</h1><div>{PROSE * 20}</div><div>last paragraph</div></div>",
+    f"<main><h1>Title</h1><article>{PROSE * 20}</article><div>last paragraph</div></main>",
+])
+def test_text_beside_the_longest_region_stays(page):
+    assert html_text.main_text(page) == f"Title\n{PROSE * 20}\nlast paragraph"
+
+
 def test_language_field_sums_over_all_paths(monkeypatch):
     monkeypatch.setattr(language, "BLOCK", 3)
     draw = np.random.default_rng(4)

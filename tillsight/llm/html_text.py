@@ -67,6 +67,7 @@ class _Lines(HTMLParser):
         self.text: list[str] = []
         self.tags = self.numbered = 0
         self.preferred: set[int] = set()
+        self.titles: list[tuple[int, ...]] = []  # open regions of each h1
 
     def updatepos(self, i: int, j: int) -> int:
         """Skip the parser's count of lines and columns, which nothing here asks for."""
@@ -77,6 +78,8 @@ class _Lines(HTMLParser):
         if line:
             regions = tuple(number for name, number, _ in self.open if name in REGIONS)
             self.lines.append((line, self.tags, regions))
+            if any(name == "h1" for name, _, _ in self.open):
+                self.titles.append(regions)
             self.tags = 0
         self.text = []
 
@@ -203,9 +206,10 @@ def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none.
 
     Each line has a ratio of characters to tags. Smoothed over neighbouring
-    lines, those of at least half the mean form the content cluster. The
-    innermost region that holds most of it is the article, of which every line
-    is kept, short ones too.
+    lines, those of at least half the mean form the content cluster. If most of
+    it lies in article or main elements, these are the article, otherwise the
+    innermost region that holds all of it and the page's title. Every line of
+    the article is kept, short ones too.
     """
     if not html:
         return ""
@@ -218,18 +222,13 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = smooth([len(text) / max(1, tags) for text, tags, _ in lines])
     threshold = 0.5 * sum(ratios) / len(ratios)
-    held: dict[int, int] = {}
-    total = 0
-    for (text, _, regions), ratio in zip(lines, ratios):
-        if ratio >= threshold:
-            total += len(text)
-            for region in regions:
-                held[region] = held.get(region, 0) + len(text)
+    content = [(len(text), regions) for (text, _, regions), ratio in zip(lines, ratios) if ratio >= threshold]
+    preferred = parser.preferred
+    if 2 * sum(n for n, regions in content if not preferred.isdisjoint(regions)) >= sum(n for n, _ in content):
+        return "\n".join(text for text, _, regions in lines if not preferred.isdisjoint(regions))
     # Regions are numbered in page order, so of nested ones the innermost has the highest number.
-    chosen = max((r for r, n in held.items() if r in parser.preferred and 2 * n >= total), default=None)
-    if chosen is None:
-        chosen = max((r for r, n in held.items() if 10 * n >= 9 * total), default=None)
-    return "\n".join(text for text, _, regions in lines if chosen is None or chosen in regions)
+    common = set.intersection(*(set(regions) for _, regions in content), *map(set, parser.titles))
+    return "\n".join(text for text, _, regions in lines if not common or max(common) in regions)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
