@@ -62,3 +62,10 @@ def test_missing_values_take_the_median(spark):
     table = spark.createDataFrame(rows, "id long, x double, y double")
     filled = features.handle_missing(table, ["x", "y"], "median").orderBy("id").collect()
     assert [(r["x"], r["y"]) for r in filled] == [(1.0, None), (2.0, None), (90.0, None), (2.0, None), (2.0, None)]
+
+
+def test_median_of_an_even_number_of_values(spark):
+    for values in ([1.0, 2.0], [k * k / 7 for k in range(30_000)]):
+        table = spark.createDataFrame([(x,) for x in [*values, None]], "x double")
+        middle = features.column_medians(table, ["x"]).first()[0]
+        assert middle == (values[len(values) // 2 - 1] + values[len(values) // 2]) / 2
