@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,33 +23,66 @@ LEAST_DOCS = 3
 TOP = 200
 #: Upper case A-Z to lower case, and all other ASCII characters that are not letters to a space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-#: Rows that one task compares at once.
-SLICE = 2_000
+#: Counts, of so many terms in all sources, that a task compares at once.
+CELLS = 500_000
 
 
-def term_counts(docs: DataFrame, bits: int = 64) -> DataFrame:
-    """(lang, source, digest, term, n, docs): occurrences of each term and documents with it, for each batch of rows."""
-    layout = pa.schema([("lang", pa.string()), ("source", pa.string()), ("digest", pa.int64()), ("term", pa.string()),
+def digester(bits: int) -> Memo:
+    """Maps a term to a number of ``bits`` bits."""
+    return Memo(lambda term: (xxh3_64_intdigest(term) >> 64 - bits) - (1 << bits - 1))
+
+
+def term_names(docs: DataFrame, bits: int) -> DataFrame:
+    """(digest, term, last): the smallest and the largest term of each digest."""
+    layout = pa.schema([("digest", pa.int64()), ("term", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest_of = digester(bits)
+        for batch in batches:
+            terms: set[bytes] = set()
+            for text in batch.column("text").cast(pa.binary()).to_pylist():
+                terms.update(text.translate(LETTERS).split())
+            yield pa.RecordBatch.from_arrays([pa.array([digest_of[term] for term in terms], pa.int64()),
+                                              pa.array(terms, pa.binary()).cast(pa.string())], schema=layout)
+
+    return docs.select("text").mapInArrow(run, "digest bigint, term string").groupBy("digest").agg(
+        F.min("term").alias("term"), F.max("term").alias("last"))
+
+
+def term_counts(docs: DataFrame, groups: dict[tuple[str, str], tuple[int, int]], shared: set[int], bits: int) -> DataFrame:
+    """(lang, source, digest, exact, n, docs): occurrences of each term and documents with it, for each batch of rows.
+
+    ``groups`` numbers the languages and their sources. ``exact`` is the term
+    itself where its digest is ``shared`` with another, and empty elsewhere.
+    """
+    layout = pa.schema([("lang", pa.int32()), ("source", pa.int32()), ("digest", pa.int64()), ("exact", pa.string()),
                         ("n", pa.int64()), ("docs", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest_of = Memo(lambda term: (xxh3_64_intdigest(term) >> 64 - bits) - (1 << bits - 1))
+        digest_of = digester(bits)
+        numbers = np.array([*groups.values()], np.int32).reshape(-1, 2)
+        order = {group: k for k, group in enumerate(groups)}
         for batch in batches:
-            total: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for text, *group in zip(texts, batch.column("lang").to_pylist(), batch.column("source").to_pylist()):
-                found = Counter(text.translate(LETTERS).split())
-                n, with_term = total.setdefault(tuple(group), (Counter(), Counter()))
-                n.update(found)
-                with_term.update(found.keys())
-            for (lang, source), (n, with_term) in total.items():
-                if n:
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([lang] * len(n), pa.string()), pa.array([source] * len(n), pa.string()),
-                        pa.array([digest_of[term] for term in n], pa.int64()), pa.array(n, pa.binary()).cast(pa.string()),
-                        pa.array(n.values(), pa.int64()), pa.array([with_term[term] for term in n], pa.int64())], schema=layout)
-
-    return docs.select("text", "lang", "source").mapInArrow(run, "lang string, source string, digest bigint, term string, n bigint, docs bigint")
+            codes: defaultdict[bytes, int] = defaultdict()
+            codes.default_factory = codes.__len__  # numbers the terms of the batch
+            found, sizes = [], []
+            for text in batch.column("text").cast(pa.binary()).to_pylist():
+                words = text.translate(LETTERS).split()
+                once, n = np.unique(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)), return_counts=True)
+                found.append((once, n))
+                sizes.append(len(once))
+            of_row = [order[group] for group in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())]
+            once, n = (np.concatenate(column) for column in zip(*found))
+            key, at = np.unique(np.repeat(of_row, sizes) * (len(codes) + 1) + once, return_inverse=True)
+            group, code = np.divmod(key, len(codes) + 1)
+            digests = np.array([digest_of[term] for term in codes], np.int64)
+            exact = pa.array([term if digest in shared else b"" for term, digest in zip(codes, digests.tolist())] if shared
+                             else [b""] * len(codes), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(numbers[group, 0]), pa.array(numbers[group, 1]), pa.array(digests[code]), exact.take(pa.array(code)),
+                pa.array(np.bincount(at, n, len(key)).astype(np.int64)), pa.array(np.bincount(at, minlength=len(key)))], schema=layout)
+
+    return docs.mapInArrow(run, "lang int, source int, digest bigint, exact string, n bigint, docs bigint")
 
 
 def share(n: np.ndarray, total: np.ndarray | int) -> np.ndarray:
@@ -60,54 +93,55 @@ def share(n: np.ndarray, total: np.ndarray | int) -> np.ndarray:
     return out + 1
 
 
-def compared(vocabulary: DataFrame, sizes: dict[str, tuple[int, dict[str, int]]]) -> DataFrame:
-    """How each source departs from its language in each term, and from each other source in all terms of a batch.
+def compared(vocabulary: DataFrame, sizes: list[tuple[int, list[int]]]) -> DataFrame:
+    """How each source departs from its language in single terms, and from each other source in all terms of a task.
 
-    ``vocabulary`` has (lang, digest, exact, n, sources), with the counts of the
-    sources in an array; ``sizes`` gives each language its number of terms and
-    its sources with their number of words. Returns (lang, source, other, digest, exact, value):
-    ``other`` is set for a pair of sources, ``digest`` for a term more frequent than in the language.
+    ``vocabulary`` has (lang, digest, exact, n, sources, counts), the last two
+    as arrays; ``sizes`` gives for each language the number of its terms and the
+    words of its sources. Returns (lang, source, other, digest, exact, value):
+    ``other`` is set for a pair of sources, ``digest`` for a term more frequent
+    than in the language. Terms that cannot be among the ``TOP`` are left out.
     """
-    layout = pa.schema([("lang", pa.string()), ("source", pa.string()), ("other", pa.string()), ("digest", pa.int64()),
+    layout = pa.schema([("lang", pa.int32()), ("source", pa.int32()), ("other", pa.int32()), ("digest", pa.int64()),
                         ("exact", pa.string()), ("value", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apart: dict[str, np.ndarray] = {}
-        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, whole.num_rows, SLICE)):
+        apart: dict[int, np.ndarray] = {}
+        least: dict[tuple[int, int], int] = defaultdict(int)  # the TOP-th value of a source so far
+        for batch in batches:
             for lang in pc.unique(batch.column("lang")).to_pylist():
-                rows = batch.filter(pc.equal(batch.column("lang"), lang))
                 terms, words = sizes[lang]
-                names = pa.array(words, pa.string())
-                totals = np.array([*words.values()]) + terms
-                parent = pc.list_parent_indices(rows.column("sources")).to_numpy()
-                found = pc.list_flatten(rows.column("sources"))
-                column = pc.index_in(found.field("source"), names).to_numpy()
-                counts = np.zeros((rows.num_rows, len(words)), np.int64)
-                counts[parent, column] = found.field("n").to_numpy()
-                own = share(counts + 1, totals)
-
-                every = share(rows.column("n").to_numpy() + 1, sum(words.values()) + terms)
-                above = np.nonzero((counts > 0) & (own > every[:, None]))
-                more = own[above] - every[above[0]]
-                at = pa.array(above[0])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(at), pa.string()), names.take(pa.array(above[1])), pa.nulls(len(at), pa.string()),
-                    rows.column("digest").take(at), rows.column("exact").take(at), pa.array(more * more // every[above[0]])],
-                    schema=layout)
-
+                totals = np.array(words) + terms
+                of_lang = batch.filter(pc.equal(batch.column("lang"), lang))
+                step = -(-CELLS // len(words))
                 sums = apart.setdefault(lang, np.zeros((len(words), len(words)), np.int64))
-                for other in range(len(words)):
-                    gap = own - own[:, [other]]
-                    sums[:, other] += (gap * gap // own[:, [other]]).sum(0)
+                for rows in (of_lang.slice(at, step) for at in range(0, of_lang.num_rows, step)):
+                    counts = np.zeros((rows.num_rows, len(words)), np.int64)
+                    counts[pc.list_parent_indices(rows.column("sources")).to_numpy(),
+                           pc.list_flatten(rows.column("sources")).to_numpy()] = pc.list_flatten(rows.column("counts")).to_numpy()
+                    own = share(counts + 1, totals)
+                    every = share(rows.column("n").to_numpy() + 1, sum(words) + terms)
+                    for source in range(len(words)):
+                        gap = own - own[:, [source]]
+                        sums[:, source] += (gap * gap // own[:, [source]]).sum(0)
+                        more = own[:, source] - every
+                        value = more * more // every
+                        above = np.flatnonzero((counts[:, source] > 0) & (more > 0) & (value >= least[lang, source]))
+                        if len(above) > TOP:
+                            least[lang, source] = int(np.partition(value[above], -TOP)[-TOP])
+                            above = above[value[above] >= least[lang, source]]
+                        at = pa.array(above)
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(np.full(len(at), lang, np.int32)), pa.array(np.full(len(at), source, np.int32)),
+                            pa.nulls(len(at), pa.int32()), rows.column("digest").take(at), rows.column("exact").take(at),
+                            pa.array(value[above])], schema=layout)
         for lang, sums in apart.items():
-            names = [*sizes[lang][1]]
-            pairs = [(a, b) for a in range(len(names)) for b in range(len(names)) if a != b]
+            source, other = np.nonzero(~np.eye(len(sums), dtype=bool))
             yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(pairs), pa.string()), pa.array([names[a] for a, _ in pairs], pa.string()),
-                pa.array([names[b] for _, b in pairs], pa.string()), pa.nulls(len(pairs), pa.int64()),
-                pa.nulls(len(pairs), pa.string()), pa.array([int(sums[pair]) for pair in pairs], pa.int64())], schema=layout)
+                pa.array(np.full(len(source), lang, np.int32)), pa.array(source.astype(np.int32)), pa.array(other.astype(np.int32)),
+                pa.nulls(len(source), pa.int64()), pa.nulls(len(source), pa.string()), pa.array(sums[source, other])], schema=layout)
 
-    return vocabulary.mapInArrow(run, "lang string, source string, other string, digest bigint, exact string, value bigint")
+    return vocabulary.mapInArrow(run, "lang int, source int, other int, digest bigint, exact string, value bigint")
 
 
 def source_divergence(docs: DataFrame, bits: int = 64) -> DataFrame:
@@ -122,45 +156,52 @@ def source_divergence(docs: DataFrame, bits: int = 64) -> DataFrame:
     time, other columns are ignored, and no rows give no rows.
 
     Terms are counted by digests of ``bits`` bits. The smallest and the largest
-    term of each digest show where two share one; these few are counted again by
-    their text. Otherwise a term's text is looked up only if it is reported.
+    term of each digest show where two share one; these are counted by their
+    text, and 64 bits leave hardly any. Otherwise a term's text is looked up only
+    if it is reported. The sources pass through the driver, as the result has a
+    row for each pair of them.
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
-    counts = materialize(term_counts(docs, bits))
-    names = materialize(counts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
-    shared = names.where("term <> last").select("digest")
-    keyed = counts.select("lang", "source", "digest", F.lit("").alias("exact"), "n", "docs")
-    if not shared.isEmpty():
-        keyed = keyed.join(shared, "digest", "left_anti").unionByName(
-            counts.join(shared, "digest").select("lang", "source", "digest", F.col("term").alias("exact"), "n", "docs"))
+    sources: dict[str, list[str]] = {}
+    for lang, source in docs.select("lang", "source").distinct().collect():
+        sources.setdefault(lang, []).append(source)
+    groups = {(lang, source): (k, j) for k, lang in enumerate(sources) for j, source in enumerate(sources[lang])}
+
+    names = materialize(term_names(docs, bits))
+    shared = {digest for digest, in names.where("term <> last").select("digest").collect()}
     vocabulary = materialize(
-        keyed.groupBy("lang", "digest", "exact", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        term_counts(docs, groups, shared, bits)
+        .groupBy("lang", "digest", "exact", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
         .groupBy("lang", "digest", "exact").agg(
-            F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources"))
-        .where(f"docs >= {LEAST_DOCS}").drop("docs"))
-
-    # One number for each source: far less than the result, which has a row for each pair of them.
-    words = vocabulary.select("lang", F.explode("sources").alias("s")).groupBy("lang", "s.source").agg(F.sum("s.n").alias("n"))
-    groups = materialize(docs.groupBy("lang", "source").count().drop("count").join(words, ["lang", "source"], "left"))
-    terms = dict(vocabulary.groupBy("lang").count().collect())
-    sizes: dict[str, tuple[int, dict[str, int]]] = {}
-    for lang, source, n in groups.collect():
-        sizes.setdefault(lang, (terms.get(lang, 0), {}))[1][source] = n or 0
+            F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("found"))
+        .where(f"docs >= {LEAST_DOCS}").select(
+            "lang", "digest", "exact", "n", F.col("found.source").alias("sources"), F.col("found.n").alias("counts")))
+    sizes = [(0, [0] * len(members)) for members in sources.values()]
+    for lang, n in vocabulary.groupBy("lang").count().collect():
+        sizes[lang] = (n, sizes[lang][1])
+    words = vocabulary.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("found")).groupBy(
+        "lang", "found.sources").agg(F.sum("found.counts"))
+    for lang, source, n in words.collect():
+        sizes[lang][1][source] = n
 
     found = materialize(compared(vocabulary, sizes))
+    spark = docs.sparkSession
+    named = spark.createDataFrame([(k, j, lang, name) for (lang, name), (k, j) in groups.items()],
+                                  "lang int, source int, lang_name string, name string")
+    other = named.select("lang", F.col("source").alias("other"), F.col("name").alias("item"))
     sums = found.where("other is not null").groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
-    pairs = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("other")), "lang").where(
-        "source <> other").join(sums, ["lang", "source", "other"], "left").select(
-        "lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), F.coalesce("value", F.lit(0)).alias("value"))
-    group = Window.partitionBy("lang", "source")
+    pairs = named.join(other, "lang").where("source <> other").join(sums, ["lang", "source", "other"], "left").select(
+        "lang_name", "name", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
     # Terms that tie with the last one come along until their texts decide.
-    leading = found.where("other is null").withColumn("place", F.rank().over(group.orderBy(F.desc("value")))).where(f"place <= {TOP}")
-    named = leading.join(names.select("digest", "term"), "digest").select(
-        "lang", "source", F.lit("term").alias("part"),
+    leading = found.where("other is null").withColumn("place", F.rank().over(
+        Window.partitionBy("lang", "source").orderBy(F.desc("value")))).where(f"place <= {TOP}")
+    terms = leading.join(names.select("digest", "term"), "digest").join(named, ["lang", "source"]).select(
+        "lang_name", "name", F.lit("term").alias("part"),
         F.when(F.col("exact") == "", F.col("term")).otherwise(F.col("exact")).alias("item"), "value")
-    order = [F.desc("value"), F.col("item")]
-    return pairs.withColumn("rank", F.row_number().over(group.orderBy(*order))).unionByName(
-        named.withColumn("rank", F.row_number().over(group.orderBy(*order))).where(f"rank <= {TOP}"))
+    order = Window.partitionBy("lang_name", "name", "part").orderBy(F.desc("value"), "item")
+    return pairs.unionByName(terms).withColumn("rank", F.row_number().over(order)).where(
+        f"part = 'pair' or rank <= {TOP}").select(F.col("lang_name").alias("lang"), F.col("name").alias("source"),
+                                                 "part", "item", "value", "rank")
 
 
 def document_divergence(spark: SparkSession, folder: str) -> DataFrame:
