@@ -55,8 +55,8 @@ def term_counts(docs: DataFrame, groups: dict[tuple[str, str], tuple[int, int]],
     ``groups`` numbers the languages and their sources. ``exact`` is the term
     itself where its digest is ``shared`` with another, and empty elsewhere.
     """
-    layout = pa.schema([("lang", pa.int32()), ("source", pa.int32()), ("digest", pa.int64()), ("exact", pa.string()),
-                        ("n", pa.int64()), ("docs", pa.int64())])
+    layout = pa.schema([("lang", pa.int32()), ("source", pa.int32()), ("digest", pa.int64()), ("n", pa.int64()),
+                        ("docs", pa.int64())] + [("exact", pa.string())] * bool(shared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest_of = digester(bits)
@@ -76,13 +76,15 @@ def term_counts(docs: DataFrame, groups: dict[tuple[str, str], tuple[int, int]],
             key, at = np.unique(np.repeat(of_row, sizes) * (len(codes) + 1) + once, return_inverse=True)
             group, code = np.divmod(key, len(codes) + 1)
             digests = np.array([digest_of[term] for term in codes], np.int64)
-            exact = pa.array([term if digest in shared else b"" for term, digest in zip(codes, digests.tolist())] if shared
-                             else [b""] * len(codes), pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(numbers[group, 0]), pa.array(numbers[group, 1]), pa.array(digests[code]), exact.take(pa.array(code)),
-                pa.array(np.bincount(at, n, len(key)).astype(np.int64)), pa.array(np.bincount(at, minlength=len(key)))], schema=layout)
-
-    return docs.mapInArrow(run, "lang int, source int, digest bigint, exact string, n bigint, docs bigint")
+            columns = [numbers[group, 0], numbers[group, 1], digests[code], np.bincount(at, n, len(key)).astype(np.int64),
+                       np.bincount(at, minlength=len(key))]
+            if shared:
+                exact = [term if digest in shared else b"" for term, digest in zip(codes, digests.tolist())]
+                columns.append(pa.array(exact, pa.binary()).cast(pa.string()).take(pa.array(code)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], schema=layout)
+
+    counts = docs.mapInArrow(run, "lang int, source int, digest bigint, n bigint, docs bigint" + ", exact string" * bool(shared))
+    return counts if shared else counts.withColumn("exact", F.lit(""))
 
 
 def share(n: np.ndarray, total: np.ndarray | int) -> np.ndarray:
