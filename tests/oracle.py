@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("season_lines", "order_lines", "shoppers", "stores", "products",
-          "market_records", "pos_feed")
+          "market_records", "pos_feed", "past_receipts")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -18,6 +18,7 @@ CUSTOMER_QUERIES = [
     "segment_behavior", "revenue_concentration", "churn_risk", "promotion_effectiveness",
     "discount_usage", "discount_dependency", "segment_scorecard", "monetary_percentiles",
     "demographic_profile", "customer_360", "rfm_segment_migration", "shoppers_clean",
+    "customer_segment_history", "customer_cohort_retention", "customer_dashboard_kpis",
 ]
 
 

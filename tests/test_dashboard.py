@@ -6,18 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.operators import measures
+from tillsight.operators.baskets import product_affinity
+from tillsight.operators.dimensions import attach
 from tillsight.plans.dashboard import jobs
 from tillsight.plans.sql import reference_sql
 from tillsight.sources import tables
 
-from oracle import check_against_sql
+from oracle import check_against_sql, duck
 
 DASHBOARD_QUERIES = [
     "slice_sales", "sales_kpis", "growth_trend", "drill_down", "monthly_revenue_trend",
     "declining_periods", "revenue_volatility", "purchase_patterns", "calculate_measure",
     "top_products_by_revenue", "top_stores_per_country", "monthly_revenue_lag", "kpi_unpivot",
     "store_performance_scorecard", "category_margin_trend", "promo_revenue_split",
-    "order_lines_month_load", "dashboard_fact_refresh",
+    "order_lines_month_load", "dashboard_fact_refresh", "product_affinity", "store_opening_effect",
 ]
 
 
@@ -31,7 +33,7 @@ def test_matches_reference_sql(spark, request, folder, name):
 
 @pytest.mark.parametrize("name, relations", [
     ("monthly_revenue_trend", 1), ("declining_periods", 1), ("revenue_volatility", 1),
-    ("growth_trend", 2), ("store_performance_scorecard", 2)])
+    ("growth_trend", 2), ("store_performance_scorecard", 2), ("purchase_patterns", 2)])
 def test_reads_each_table_once(spark, sf001, name, relations):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == relations
@@ -67,3 +69,41 @@ def test_measure_with_a_filter_replaced(spark):
                                      instead=F.col("category") == "y")
     assert {(r["country"], r["category"]): r["y_sales"] for r in out.collect()} == {
         ("A", "x"): 2, ("A", "y"): 2, ("B", "y"): 4, ("C", "x"): None}
+
+
+def test_rows_without_a_key_are_spread_over_the_join(spark):
+    lines = spark.range(2_000).selectExpr("id order_id", "if(id % 4 = 0, id % 10, null) customer_id", "'x' note")
+    customers = spark.createDataFrame([(0, "zero"), (2, "two")], "customer_id long, name string")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = attach(lines, customers, "customer_id", ["name"], spread="order_id")
+        assert joined.columns == ["order_id", "customer_id", "note", "name"]
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(r["order_id"], r["name"]) for r in rows} == {
+        (i, {0: "zero", 2: "two"}.get(i % 10) if i % 4 == 0 else None) for i in range(2_000)}
+    guests = [r["task"] for r in rows if r["customer_id"] is None]
+    assert max(guests.count(task) for task in set(guests)) < 0.3 * len(guests)
+
+
+def test_products_bought_together(spark):
+    baskets = {1: [5, 7, 7], 2: [7, 5, 9], 3: [7], 4: [9]}
+    lines = spark.createDataFrame([(order, p) for order, found in baskets.items() for p in found], "order_id long, product_id long")
+    rows = {(r["product_a"], r["product_b"]): r for r in product_affinity(lines).collect()}
+    assert set(rows) == {(5, 7), (5, 9), (7, 9)}
+    pair = rows[5, 7]
+    assert (pair["orders_together"], pair["orders_a"], pair["orders_b"]) == (2, 2, 3)
+    assert (pair["confidence_a_to_b"], pair["lift"]) == (1.0, 2 * 4 / (2 * 3))
+    assert product_affinity(lines.filter("false")).count() == 0
+
+
+def test_revenue_around_events_adds_up_to_the_store(spark, sf001):
+    whole = {r[0]: r[1] for r in duck(sf001).execute(
+        "SELECT store_id, sum(total_sales) FROM (SELECT DISTINCT order_id, line_no, store_id, total_sales FROM order_lines "
+        "UNION ALL SELECT DISTINCT receipt_id, -1, store_id, total_sales FROM past_receipts) GROUP BY ALL").fetchall()}
+    for r in jobs.store_opening_effect(spark, sf001).collect():
+        assert r["revenue_before"] + r["revenue_after"] == whole.get(r["store_id"], 0)

@@ -8,13 +8,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.functions.calendar import utc_month
 from tillsight.operators import cleaning
 from tillsight.plans.feed import jobs
 from tillsight.plans.sql import reference_sql
+from tillsight.sources import tables
 
 from oracle import check_against_sql
 
-FEED_QUERIES = ["clean_transactions", "feed_quarantine_report", "pos_feed_ingest"]
+FEED_QUERIES = ["clean_transactions", "feed_quarantine_report", "pos_feed_ingest", "feed_restatement_log"]
 
 
 @pytest.mark.parametrize("name", FEED_QUERIES)
@@ -70,3 +72,17 @@ def test_times_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     expected = int(datetime.datetime(2022, 12, 1, 23, 30, tzinfo=datetime.timezone.utc).timestamp() * 1e6)
     assert got == expected
+
+
+def test_restatements_explain_the_revenue_of_every_month(spark, sf001):
+    """Revenue before the ingest, less what the log takes away, plus what it adds, is the revenue after."""
+    def by_month(df, month, revenue):
+        return {r[0]: r[1] for r in df.groupBy(month).agg(F.sum(revenue)).collect() if r[0] is not None}
+
+    log = jobs.feed_restatement_log(spark, sf001)
+    assert {r["change"] for r in log.select("change").distinct().collect()} >= {"insert", "replace"}
+    before = by_month(tables.distinct_order_lines(spark, sf001), utc_month("order_ts"), "total_sales")
+    after = by_month(jobs.pos_feed_ingest(spark, sf001), utc_month("order_ts"), "total_sales")
+    old, new = by_month(log, "old_month", "old_revenue"), by_month(log, "new_month", "new_revenue")
+    for month in before.keys() | after.keys() | new.keys():
+        assert after.get(month, 0) == before.get(month, 0) - old.get(month, 0) + new.get(month, 0)

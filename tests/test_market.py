@@ -16,7 +16,8 @@ from tillsight.plans.sql import reference_sql
 from oracle import check_against_sql, duck
 
 MARKET_QUERIES = ["market_column_profile", "city_market_features", "market_impute",
-                  "market_standardize", "cluster_profiles", "cluster_industry_mix"]
+                  "market_standardize", "cluster_profiles", "cluster_industry_mix",
+                  "market_city_median_fill", "market_industry_trends"]
 
 
 @pytest.mark.parametrize("name", MARKET_QUERIES)

@@ -15,17 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Join keys that rows without a key are dealt to.
+SPREAD = 10_000
+
 
 def attach(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
-           prefix: str = "") -> DataFrame:
+           prefix: str = "", spread: str | None = None) -> DataFrame:
     """Left-join ``columns`` of ``dim`` onto ``fact`` by ``key``.
 
-    A NULL fact key finds nothing; unmatched rows get NULL attributes.
+    A NULL fact key finds nothing; unmatched rows get NULL attributes. If many
+    rows lack a key, ``spread`` names a column of ``fact`` that deals them over
+    the tasks of the join, where otherwise they would all meet in one.
     """
     picked = dim.select(F.col(key).alias("__dim_key"),
                         *[F.col(c).alias(prefix + c) for c in columns])
-    joined = fact.join(picked, fact[key] == picked["__dim_key"], "left")
-    return joined.drop("__dim_key")
+    if spread is None:
+        return fact.join(picked, fact[key] == picked["__dim_key"], "left").drop("__dim_key")
+    part = F.when(F.col(key).isNull(), 1 + F.pmod(F.xxhash64(spread), F.lit(SPREAD))).otherwise(0)
+    keyed = fact.withColumn("__key", F.struct(F.col(key).alias("key"), part.alias("part")))
+    picked = picked.withColumn("__dim_key", F.struct(F.col("__dim_key").alias("key"), F.lit(0).cast("long").alias("part")))
+    return keyed.join(picked, F.col("__key") == F.col("__dim_key"), "left").drop("__key", "__dim_key")
 
 
 def star_join(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str, Sequence[str]]]

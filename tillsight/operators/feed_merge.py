@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.functions.calendar import utc_month
 from tillsight.operators.cleaning import CLEAN_COLUMNS
 
 MONEY = T.DecimalType(18, 4)
@@ -62,6 +63,27 @@ def feed_lines(winners: DataFrame, products: DataFrame) -> DataFrame:
         F.lit(False).alias("is_promo"), F.lit(None).cast("string").alias("promo_code"))
 
 
+def restatements(winners: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each winning message changes: the line it finds, and the line it leaves.
+
+    ``lines`` may hold exact copies; they are dropped after the join, when only
+    lines that the feed touches are left. A month's revenue after the merge is
+    its revenue before, less its ``old_revenue``, plus its ``new_revenue``.
+    """
+    old = lines.select("order_id", "line_no", F.lit(True).alias("found"), utc_month("order_ts").alias("old_month"),
+                       F.col("total_sales").alias("old_sales"))
+    joined = winners.join(old, ["order_id", "line_no"], "left").dropDuplicates(["order_id", "line_no"])
+    added, found = F.col("action") == "add", F.col("found").isNotNull()
+    sales = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
+    change = F.when(added & found, "replace").when(added, "insert").when(found, "delete").otherwise("none")
+    zero = F.lit(0)
+    return joined.select(
+        "order_id", "line_no", "message_id", change.alias("change"), "old_month",
+        F.coalesce("old_sales", zero).cast("decimal(38,4)").alias("old_revenue"),
+        F.when(added, utc_month("event_time")).alias("new_month"),
+        F.when(added, sales).otherwise(zero).cast("decimal(38,4)").alias("new_revenue"))
+
+
 def apply_messages(lines: DataFrame, winners: DataFrame, products: DataFrame) -> DataFrame:
     """Lines untouched by the feed, plus the lines of winning adds."""
     touched = winners.select("order_id", "line_no")

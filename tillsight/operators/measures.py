@@ -126,19 +126,16 @@ def purchase_patterns(order_totals: DataFrame, segment: str) -> DataFrame:
     """Per segment: orders per customer, mean order value, repeat-customer share.
 
     ``order_totals`` has one row per (segment, customer_id, order_id) with the
-    order's ``revenue``.
+    order's ``revenue``. An order that several customers of a segment share
+    counts once for the segment, in the row of the first of them.
     """
-    per_customer = order_totals.groupBy(segment, "customer_id").agg(
-        F.count(F.lit(1)).alias("orders"))
-    customers = per_customer.groupBy(segment).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("orders") >= 2).alias("repeaters"))
-    orders = order_totals.groupBy(segment).agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.sum("revenue").alias("revenue"))
-    joined = customers.join(orders, customers[segment].eqNullSafe(orders[segment]), "inner")
-    return joined.select(
-        customers[segment].alias(segment), "customers", "orders",
+    first = F.row_number().over(Window.partitionBy(segment, "order_id").orderBy("customer_id")) == 1
+    per_customer = order_totals.withColumn("__first", first).groupBy(segment, "customer_id").agg(
+        F.count(F.lit(1)).alias("own_orders"), F.count_if("__first").alias("orders"), F.sum("revenue").alias("revenue"))
+    return per_customer.groupBy(segment).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("own_orders") >= 2).alias("repeaters"),
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")).select(
+        segment, "customers", "orders",
         ratio("orders", "customers").alias("orders_per_customer"),
         ratio("revenue", "orders").alias("mean_order_value"),
         ratio("repeaters", "customers").alias("repeat_share"))

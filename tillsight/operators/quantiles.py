@@ -45,18 +45,19 @@ def _fractions(probs: Sequence[float]) -> list[Fraction]:
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       by: Sequence[str] = (), clamp: bool = False,
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int = 64, value_type: T.DataType = VALUE) -> DataFrame:
     """Exclusive percentiles of ``value`` (NULLs ignored), per ``by`` group.
 
     Returns one row per group and p: ``by`` columns, ``p`` (double), ``n``
-    (values in the group) and ``value`` (decimal(38,6)). If h = p (n + 1)
+    (values in the group) and ``value`` (decimal(38,6), or double if
+    ``value_type``, which the values are cast to, is double). If h = p (n + 1)
     falls outside 1..n the value is NULL, unless ``clamp`` moves the rank to
     1 or n. Groups are expected to be few, such as measures: their bucket
     bounds are broadcast, so that no group's values meet in one task.
     """
     by = list(by)
     fracs = _fractions(probs)
-    vals = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast(VALUE).alias("v"))
+    vals = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast(value_type).alias("v"))
     counts = vals.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
 
     # Balanced bucket boundaries per group over the distinct values.
@@ -116,6 +117,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     hi_v = picked.select(*by, "p", F.col("r").alias("r_hi"), F.col("v").alias("x_hi"))
     interp = wanted.join(lo_v, on=[*by, "p", "r_lo"]).join(hi_v, on=[*by, "p", "r_hi"])
     step = (F.col("x_hi") - F.col("x_lo")) * F.col("rem")
-    interp = interp.select(*by, "p", (F.col("x_lo") + step / F.col("den")).cast(RESULT).alias("value"))
+    result = value_type if isinstance(value_type, T.DoubleType) else RESULT
+    interp = interp.select(*by, "p", (F.col("x_lo") + step / F.col("den")).cast(result).alias("value"))
     out = targets.select(*by, "p", "n").join(interp, on=[*by, "p"], how="left")
     return out.select(*by, "p", "n", "value")

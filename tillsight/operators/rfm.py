@@ -83,27 +83,27 @@ def rfm_metrics(orders: DataFrame, as_of: DataFrame,
 
 
 def rfm_cut_points(rfm: DataFrame, probs: Sequence[float] = QUINTILES,
-                   measures: Sequence[str] = RFM_MEASURES) -> DataFrame:
-    """One row with an array of cut points per measure (exact, rank clamped)."""
-    long = rfm.select(F.explode(F.array(*[
+                   measures: Sequence[str] = RFM_MEASURES, by: Sequence[str] = ()) -> DataFrame:
+    """An array of cut points per measure (exact, rank clamped), in one row or one per ``by`` group."""
+    long = rfm.select(*by, F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(28,4)").alias("x"))
-        for m in measures])).alias("kv")).select("kv.metric", "kv.x")
-    pct = exact_percentiles(long, "x", probs, by=["metric"], clamp=True)
-    arrays = pct.groupBy("metric").agg(
+        for m in measures])).alias("kv")).select(*by, "kv.metric", "kv.x")
+    pct = exact_percentiles(long, "x", probs, by=[*by, "metric"], clamp=True)
+    arrays = pct.groupBy(*by, "metric").agg(
         F.sort_array(F.collect_list(F.struct("p", "value"))).alias("cuts"))
     # One row per measure, each with len(probs) cut points: a tiny pivot.
-    row = arrays.groupBy().pivot("metric", list(measures)).agg(
+    row = arrays.groupBy(*by).pivot("metric", list(measures)).agg(
         F.first(F.transform("cuts", lambda c: c["value"])))
-    return row.select(*[F.col(m).alias(f"{m}_cuts") for m in measures])
+    return row.select(*by, *[F.col(m).alias(f"{m}_cuts") for m in measures])
 
 
 def _below(cuts: str, value: str) -> Column:
     return F.size(F.filter(F.col(cuts), lambda c: c < F.col(value).cast("decimal(28,4)")))
 
 
-def rfm_scores(rfm: DataFrame, cuts: DataFrame, bins: int = 5) -> DataFrame:
-    """Add r, f and m scores 1..bins and the three-digit code."""
-    scored = rfm.crossJoin(F.broadcast(cuts))
+def rfm_scores(rfm: DataFrame, cuts: DataFrame, bins: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """Add r, f and m scores 1..bins and the three-digit code, by the cut points of the row's ``by`` group."""
+    scored = rfm.join(F.broadcast(cuts), list(by)) if by else rfm.crossJoin(F.broadcast(cuts))
     scored = scored.withColumn("r_score", (F.lit(bins) - _below("recency_days_cuts", "recency_days")).cast("int")) \
         .withColumn("f_score", (F.lit(1) + _below("frequency_cuts", "frequency")).cast("int")) \
         .withColumn("m_score", (F.lit(1) + _below("monetary_cuts", "monetary")).cast("int"))

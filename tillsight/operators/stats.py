@@ -96,6 +96,22 @@ def chi_square_p_value(statistic: Column, dof: Column) -> Column:
             .otherwise(upper))
 
 
+def relative_trends(df: DataFrame, by: Sequence[str], year: str, quarter: str, cols: Sequence[str],
+                    places: int = 6) -> DataFrame:
+    """Per group: rows and each column's yearly trend as a share of its mean level.
+
+    The trend is the slope of the least-squares line through the quarterly
+    means, each quarter weighing once. It is NULL with fewer than two quarters
+    or a mean level of zero. NULL keys form groups of their own.
+    """
+    quarterly = df.groupBy(*by, year, quarter).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.avg(present(c)).alias(c) for c in cols])
+    time = F.col(year) + (F.col(quarter) - 1) / 4
+    trends = [F.when(F.count(c) >= 2, F.round(F.try_divide(F.regr_slope(c, time), F.avg(c)), places)).alias(f"{c}_trend")
+              for c in cols]
+    return quarterly.groupBy(*by).agg(F.sum("__rows").alias("records"), *trends)
+
+
 def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson test of independence between two categorical columns.
 

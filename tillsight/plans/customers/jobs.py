@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.numeric import ratio
-from tillsight.operators import clustering, rfm
+from tillsight.operators import clustering, lifecycle, rfm
 from tillsight.operators.features import standardize
 from tillsight.operators.profiles import age_band, age_years, clean_birth_date, clean_shoppers
 from tillsight.operators.profiles import income_band, normalize_gender
 from tillsight.operators.quantiles import exact_percentiles
-from tillsight.session import output_dir
+from tillsight.session import materialize, output_dir
 from tillsight.sources import tables
 
 DEC = T.DecimalType(38, 4)
@@ -336,3 +336,44 @@ def customer_rfm_kmeans(spark: SparkSession, base: str, k: int = RFM_CLUSTERS,
         "cluster int, " + ", ".join(f"{m} double" for m in rfm.RFM_MEASURES))
     centroid_rows.crossJoin(scale).write.mode("overwrite").parquet(os.path.join(target, "centroids"))
     return spark.read.parquet(os.path.join(target, "labels")).select("customer_id", "cluster")
+
+
+# ---------------------------------------------------------------- customers over time
+
+def _published(table: DataFrame, target: str) -> DataFrame:
+    """Write a table in place of its previous version and read it back."""
+    table.write.mode("overwrite").parquet(target)
+    return table.sparkSession.read.parquet(target).select(*table.columns)
+
+
+def _customer_months(spark: SparkSession, base: str) -> DataFrame:
+    lines = rfm.distinct_lines(tables.order_lines(spark, base).select(
+        "order_id", "line_no", "order_ts", "customer_id", "total_sales"))
+    return lifecycle.customer_months(lines)
+
+
+def customer_segment_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Which segment each customer was in from month to month, as scored at each month end.
+
+    Past reports can be reproduced from it, and churn followed back to its
+    start. The table is replaced on every run.
+    """
+    target = target or os.path.join(output_dir(spark), "customer_segment_history")
+    return _published(lifecycle.segment_periods(materialize(_customer_months(spark, base))), target)
+
+
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers who first bought in a month keep buying, and for how much, in each later month."""
+    return lifecycle.cohort_retention(_customer_months(spark, base))
+
+
+def customer_dashboard_kpis(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The dashboard's key figures for every setting of its year, segment and store filters.
+
+    The table is replaced on every run, so the dashboard never reads the lines.
+    """
+    target = target or os.path.join(output_dir(spark), "customer_dashboard_kpis")
+    lines = rfm.distinct_lines(tables.order_lines(spark, base).select(
+        "order_id", "line_no", "order_ts", "customer_id", "store_id", "total_sales"))
+    kpis = lifecycle.sliced_kpis(materialize(lifecycle.customer_slices(lines)))
+    return _published(kpis, target)

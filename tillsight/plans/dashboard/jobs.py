@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tillsight.functions import calendar as cal
 from tillsight.functions.numeric import ratio, total
-from tillsight.operators import measures
+from tillsight.operators import baskets, events, measures
 from tillsight.operators.dimensions import attach, keep_members
 from tillsight.operators.ranking import top_performers
 from tillsight.operators.reshape import unpivot_measures
@@ -233,6 +233,25 @@ def promo_revenue_split(spark: SparkSession, base: str) -> DataFrame:
     return measures.promo_split(lines, ["order_year"])
 
 
+def product_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Which products are bought together more often than chance would give; returns are no purchases."""
+    bought = tables.order_lines(spark, base).filter("quantity > 0").select("order_id", "product_id")
+    return baskets.product_affinity(bought)
+
+
+def store_opening_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue before and after each store opened and closed, for the store and its neighbours.
+
+    Covers the order lines and the receipts of the years before them.
+    """
+    lines = _lines(spark, base, "store_id", "order_ts", "total_sales").select(
+        "store_id", cal.utc_date("order_ts").alias("day"), "total_sales")
+    receipts = tables.past_receipts(spark, base).dropDuplicates(["receipt_id"]).select(
+        "store_id", cal.utc_date("sold_at").alias("day"), "total_sales")
+    daily = materialize(events.daily_revenue(lines, receipts))
+    return events.before_and_after(daily, tables.stores(spark, base), {"opened": "opened_on", "closed": "closed_on"})
+
+
 # ---------------------------------------------------------------- published tables
 
 LINE_COLUMNS = [f.name for f in tables.schemas.ORDER_LINES.fields]
@@ -272,7 +291,7 @@ def dashboard_fact(spark: SparkSession, base: str) -> DataFrame:
     fact = attach(lines, tables.products(spark, base), "product_id",
                   ["product_name", "product_category"])
     fact = attach(fact, tables.stores(spark, base), "store_id", ["country", "city", "store_type"])
-    fact = attach(fact, tables.shoppers(spark, base), "customer_id", ["customer_segment", "gender"])
+    fact = attach(fact, tables.shoppers(spark, base), "customer_id", ["customer_segment", "gender"], spread="order_id")
     return fact.withColumn("order_date", cal.utc_date("order_ts")).select(*FACT_COLUMNS)
 
 

@@ -28,13 +28,17 @@ def feed_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
         F.col("reject_reason").alias("reason"), "rows", ratio("rows", "all_rows").alias("share"))
 
 
-def merged_lines(spark: SparkSession, base: str, feed: DataFrame | None = None) -> DataFrame:
-    """Distinct order lines with the feed's adds, corrections and voids applied."""
+def feed_winners(spark: SparkSession, base: str, feed: DataFrame | None = None) -> DataFrame:
+    """The message that counts for each order line the feed speaks of."""
     raw = feed if feed is not None else tables.pos_feed(spark, base)
     clean = cleaning.clean_transactions(raw, dedupe=False)
-    winners = feed_merge.winning_messages(feed_merge.first_deliveries(clean))
+    return feed_merge.winning_messages(feed_merge.first_deliveries(clean))
+
+
+def merged_lines(spark: SparkSession, base: str, feed: DataFrame | None = None) -> DataFrame:
+    """Distinct order lines with the feed's adds, corrections and voids applied."""
     lines = tables.order_lines(spark, base).dropDuplicates(["order_id", "line_no"])
-    return feed_merge.apply_messages(lines, winners, tables.products(spark, base))
+    return feed_merge.apply_messages(lines, feed_winners(spark, base, feed), tables.products(spark, base))
 
 
 def pos_feed_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -52,3 +56,14 @@ def pos_feed_ingest(spark: SparkSession, base: str, target: str | None = None) -
     path = os.path.join(root, "order_lines")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*feed_merge.LINE_COLUMNS)
+
+
+def feed_restatement_log(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """What ingesting the feed changes in the line table, so that reported months can be restated.
+
+    The log is a function of the export and the feed: writing it again replaces it.
+    """
+    target = target or os.path.join(output_dir(spark), "feed_restatement_log")
+    log = feed_merge.restatements(feed_winners(spark, base), tables.order_lines(spark, base))
+    log.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*log.columns)

@@ -118,6 +118,13 @@ POS_FEED = _schema(
     ("note", T.StringType()),
 )
 
+PAST_RECEIPTS = _schema(
+    ("receipt_id", T.LongType()),
+    ("store_id", T.LongType()),
+    ("sold_at", T.TimestampType()),
+    ("total_sales", MONEY),
+)
+
 TABLES = {
     "season_lines": SEASON_LINES,
     "order_lines": ORDER_LINES,
@@ -126,4 +133,5 @@ TABLES = {
     "products": PRODUCTS,
     "market_records": MARKET_RECORDS,
     "pos_feed": POS_FEED,
+    "past_receipts": PAST_RECEIPTS,
 }

@@ -103,3 +103,7 @@ def market_records(spark: SparkSession, base: str) -> DataFrame:
 
 def pos_feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "pos_feed")
+
+
+def past_receipts(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "past_receipts")
