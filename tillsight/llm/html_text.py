@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +18,19 @@ from tillsight.llm.common import add_columns, read_table
 
 #: Elements that never hold an article's text.
 SKIPPED = frozenset("""
-    aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select style
-    svg template textarea video audio""".split())
+    aside button canvas datalist dialog footer head header iframe menu noscript object script select style svg template
+    textarea video audio""".split())
 #: Words in a class, id or role that mark such parts in other elements.
 MARKS = frozenset("""
     ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies discussion disqus footer gdpr header login masthead menu modal nav navbar
     navigation newsletter notice notices popup promo promoted promotion recommended related replies reply respond
     search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say nothing about what an element holds. A name of marks and these alone leaves no doubt.
+PLAIN_WORDS = frozenset("""
+    a area articles bar block body bottom box btn button buttons by card container content footer form group holder icons
+    id in inline inner item items js left link links list main module outer panel post posts right row section site slot
+    stories the thread title top unit user wrap wrapper""".split())
 #: Elements that start a new line of text.
 BLOCKS = frozenset("""
     address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -34,54 +41,68 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 REGIONS = frozenset("article body center div html main section table td".split())
 #: Width in lines of the smoothing of text-to-tag ratios.
 SIGMA = 1.0
-_MARK = re.compile("[a-z]+")
+#: Characters for each tag, at least, in a part outside any article that is to be read all the same.
+LEAST_RATIO = 20
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-
-#: In place of the number of a marked part: text that is never read.
+#: In place of the number of a part: text that is never read.
 NEVER = -1
 
 
+class _Place(NamedTuple):
+    """Where text stands: the innermost region and part, and whether in an article, a title or a link."""
+
+    region: int = 0
+    part: int = 0
+    article: bool = False
+    title: bool = False
+    link: bool = False
+
+
 @dataclass
 class _Part:
-    """A marked element, or an article in one, with the text that lies in no part further in."""
+    """A marked element, or an article in one, with the size of the text that lies in no part further in."""
 
     around: int
     article: bool
-    preferred: bool  # lies in an article or main element that is read
+    preferred: bool  # lies in an article or main element that no mark is around
+    doubtful: bool  # its name may as well describe what the article is about
+    menu: bool
     chars: int = 0
+    link_chars: int = 0
     tags: int = 1
 
 
 class _Lines(HTMLParser):
-    """Turns parser events into lines: (text, tags passed since the last line, open regions).
+    """Turns parser events into ``lines``: (pieces of text with their part, tags passed since the last line, place).
 
-    Marked elements are left out, but for those numbered in ``wrappers``; ``parts`` tells what they hold.
+    Nothing is dropped yet but elements that never hold text. ``regions`` and
+    ``parts`` lead from each element to the one around it, so nesting of any
+    depth takes memory in proportion to the page.
     """
 
-    def __init__(self, wrappers: frozenset[int] = frozenset()):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, int]] = []  # name, number, and the part it is left out with, or 0
-        self.wrappers = wrappers
+        self.lines: list[tuple[list[tuple[int, str]], int, _Place]] = []
+        self.open: list[tuple[str, _Place]] = []
+        self.counts: Counter[str] = Counter()  # open elements by name
+        self.regions = [0]  # the region around each region
         self.parts: dict[int, _Part] = {}
-        self.text: list[str] = []
-        self.tags = self.numbered = 0
-        self.preferred: set[int] = set()
-        self.titles: list[tuple[int, ...]] = []  # open regions of each h1
+        self.text: list[tuple[int, str]] = []
+        self.tags = 0
 
     def updatepos(self, i: int, j: int) -> int:
         """Skip the parser's count of lines and columns, which nothing here asks for."""
         return j
 
+    def place(self) -> _Place:
+        return self.open[-1][1] if self.open else _Place()
+
     def flush(self) -> None:
-        line = " ".join("".join(self.text).split())
-        if line:
-            regions = tuple(number for name, number, _ in self.open if name in REGIONS)
-            self.lines.append((line, self.tags, regions))
-            if any(name == "h1" for name, _, _ in self.open):
-                self.titles.append(regions)
+        if self.text:
+            self.lines.append((self.text, self.tags, self.place()))
             self.tags = 0
-        self.text = []
+            self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -92,31 +113,46 @@ class _Lines(HTMLParser):
             if tag in ("li", "tr"):
                 self.leave(tag)
         elif tag in ("br", "td", "th"):
-            self.text.append(" ")
+            self.handle_data(" ")
         if tag in VOID:
+            if self.place().part > 0:
+                self.parts[self.place().part].tags += 1
             return
-        self.numbered += 1
-        part = self.open[-1][2] if self.open else 0
+        region, part, article, title, link = self.place()
         if part != NEVER:
-            article = tag in ("article", "main")
-            if tag in SKIPPED or attrs and not article and tag not in ("html", "body") and self.hidden(attrs):
+            top = tag in ("html", "body")
+            holds = tag in ("article", "main")
+            if tag in SKIPPED or attrs and not holds and not top and self.hidden(attrs):
                 part = NEVER
-            elif article and not part:
-                self.preferred.add(self.numbered)
-            elif tag not in ("html", "body") and self.numbered not in self.wrappers:
-                marked = self.marked(attrs)
-                if marked or article:
-                    self.parts[self.numbered] = _Part(
-                        part, not marked, any(number in self.preferred for _, number, _ in self.open))
-                    part = self.numbered
+            elif holds and not part:
+                article = True
+            elif not top:
+                sure, doubtful = (True, False) if tag in ("form", "nav") else self.marked(attrs) if attrs else (False, False)
+                if sure or doubtful or holds:
+                    number = len(self.parts) + 1
+                    self.parts[number] = _Part(part, holds and not sure, article, doubtful and not holds, tag == "nav")
+                    part = number
                 elif part:
                     self.parts[part].tags += 1
-        self.open.append((tag, self.numbered, part))
+        if tag in REGIONS:
+            self.regions.append(region)
+            region = len(self.regions) - 1
+        self.open.append((tag, _Place(region, part, article, title or tag == "h1", link or tag == "a")))
+        self.counts[tag] += 1
 
     @staticmethod
-    def marked(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(_MARK.findall(value.lower()))
-                   for name, value in attrs)
+    def marked(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether a class, id or role marks the element for certain, and whether one might."""
+        doubtful = False
+        for name, value in attrs:
+            if name in ("class", "id", "role") and value:
+                for label in value.split():
+                    words = {word.lower() for word in _WORD.findall(label)}
+                    if not MARKS.isdisjoint(words):
+                        if words <= MARKS | PLAIN_WORDS:
+                            return True, False
+                        doubtful = True
+        return False, doubtful
 
     @staticmethod
     def hidden(attrs: list[tuple[str, str | None]]) -> bool:
@@ -129,9 +165,12 @@ class _Lines(HTMLParser):
 
     def leave(self, tag: str) -> None:
         """Close the innermost open ``tag``, unless that lies outside the current region."""
+        if not self.counts[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             name = self.open[k][0]
             if name == tag:
+                self.counts.subtract(name for name, _ in self.open[k:])
                 del self.open[k:]
                 return
             if name in REGIONS and tag not in REGIONS and tag not in SKIPPED:
@@ -144,30 +183,61 @@ class _Lines(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        part = self.open[-1][2] if self.open else 0
-        if not part:
-            self.text.append(data)
-        elif part != NEVER:
-            self.parts[part].chars += len(data.strip())
+        place = self.place()
+        if place.part != NEVER:
+            self.text.append((place.part, data))
+            if place.part:
+                part = self.parts[place.part]
+                size = len(data.strip())
+                part.chars += size
+                part.link_chars += size * place.link
+
+    def read(self, kept: dict[int, bool]) -> list[tuple[str, int, int, bool, bool]]:
+        """Lines as (text, tags, region, in an article, in a title), without parts that are not ``kept``."""
+        out = []
+        tags = 0
+        for pieces, passed, place in self.lines:
+            tags += passed
+            line = " ".join("".join(text for part, text in pieces if part in kept).split())
+            if line:
+                inside = place.article or any(kept.get(part, False) for part, _ in pieces)
+                out.append((line, tags, place.region, inside, place.title))
+                tags = 0
+        return out
+
+    def kept_parts(self) -> dict[int, bool]:
+        """Parts that are read, and whether each lies in an article; 0 stands for text in no part.
+
+        Besides the parts around the content these are articles in them, and within an
+        article what is marked by a doubtful name and is not mostly links.
+        """
+        kept = {0: False}
+        around = self.around_content(self.read({0: False}))
+        for number, part in self.parts.items():  # outer ones come first
+            if part.around in kept and (number in around or part.article or part.doubtful and 2 * part.link_chars <= part.chars and (
+                    part.preferred or kept[part.around])):
+                kept[number] = part.article or part.preferred or kept[part.around]
+        return kept
 
-    def around_content(self) -> frozenset[int]:
-        """Marked elements that hold the article itself, such as a layout named after its sidebar.
+    def around_content(self, lines: list[tuple[str, int, int, bool, bool]]) -> set[int]:
+        """Marked elements that hold the article itself, such as a form around the whole page.
 
         They do if an article in them outweighs all text outside, or if no line
         outside comes near their ratio of text to tags. Where an article or main
-        element outside has text, only marked elements within it can.
+        element outside has text, only marked elements within it can, and only
+        if they hold nearly all of its text.
         """
-        found = any(not self.preferred.isdisjoint(regions) for _, _, regions in self.lines)
+        found = sum(len(text) for text, *_, inside, _ in lines if inside)
         for articles in (True, False):
-            parts = {n: p for n, p in self.parts.items() if p.chars and p.preferred >= found and (p.article or not articles)}
+            parts = {n: p for n, p in self.parts.items() if p.chars and p.preferred >= (found > 0) and (p.article if articles else (
+                not p.menu and p.chars >= max(LEAST_RATIO * p.tags, 5 * found)))}
             if not parts:
                 continue
             best = max(parts, key=lambda n: parts[n].chars)
             ratio = 0.5 * parts[best].chars / parts[best].tags
-            if articles and sum(len(text) for text, _, _ in self.lines) >= parts[best].chars:
+            if articles and sum(len(text) for text, *_ in lines) >= parts[best].chars:
                 continue
-            if any(len(text) >= ratio * max(1, tags) for text, tags, regions in self.lines
-                   if not articles or not self.preferred.isdisjoint(regions)):
+            if any(len(text) >= ratio * max(1, tags) for text, tags, _, inside, _ in lines if not articles or inside):
                 continue
             chain = [best]
             while self.parts[chain[-1]].around:
@@ -175,16 +245,20 @@ class _Lines(HTMLParser):
             chain.reverse()
             if not articles:  # parts further in than the first with content stay out
                 chain = chain[:1 + next(k for k, n in enumerate(chain) if 2 * self.parts[n].chars >= ratio * self.parts[n].tags)]
-            return frozenset(chain)
-        return frozenset()
-
-
-def parse(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
-    parser = _Lines(wrappers)
-    parser.feed(html)
-    parser.close()
-    parser.flush()
-    return parser
+            return set(chain)
+        return set()
+
+    def region_around(self, places: list[int]) -> int:
+        """The innermost region that holds all the given ones: regions are numbered in page order, so the outer two decide."""
+        low, high = min(places), max(places)
+        while high > low:
+            high = self.regions[high]
+        while low != high:
+            if low > high:
+                low = self.regions[low]
+            else:
+                high = self.regions[high]
+        return low
 
 
 def smooth(values: list[float], sigma: float = SIGMA) -> list[float]:
@@ -213,22 +287,24 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    parser = parse(html)
-    wrappers = parser.around_content()
-    if wrappers:
-        parser = parse(html, wrappers)
-    lines = parser.lines
+    parser = _Lines()
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    lines = parser.read(parser.kept_parts())
     if not lines:
         return ""
-    ratios = smooth([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratios = smooth([len(text) / max(1, tags) for text, tags, *_ in lines])
     threshold = 0.5 * sum(ratios) / len(ratios)
-    content = [(len(text), regions) for (text, _, regions), ratio in zip(lines, ratios) if ratio >= threshold]
-    preferred = parser.preferred
-    if 2 * sum(n for n, regions in content if not preferred.isdisjoint(regions)) >= sum(n for n, _ in content):
-        return "\n".join(text for text, _, regions in lines if not preferred.isdisjoint(regions))
-    # Regions are numbered in page order, so of nested ones the innermost has the highest number.
-    common = set.intersection(*(set(regions) for _, regions in content), *map(set, parser.titles))
-    return "\n".join(text for text, _, regions in lines if not common or max(common) in regions)
+    content = [line for line, ratio in zip(lines, ratios) if ratio >= threshold]
+    if 2 * sum(len(text) for text, _, _, inside, _ in content if inside) >= sum(len(text) for text, *_ in content):
+        return "\n".join(text for text, _, _, inside, _ in lines if inside)
+    common = parser.region_around([region for _, _, region, *_ in content] + [
+        region for _, _, region, _, title in lines if title])
+    within = [False] * len(parser.regions)
+    for region, around in enumerate(parser.regions):  # outer ones come first
+        within[region] = region == common or region > common and within[around]
+    return "\n".join(text for text, _, region, *_ in lines if within[region])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
