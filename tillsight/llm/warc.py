@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tillsight.llm.html_text import main_text
 
 SCHEMA = """record_type string, record_id string, refers_to string, concurrent_to string, target_uri string,
     date string, source_digest string, digest string, text string, record binary"""
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 _CHARSET = re.compile(rb"charset=[\"']?([\w.:-]+)", re.IGNORECASE)
 
 
@@ -61,13 +63,54 @@ def decoded(payload: bytes, content_type: str | None) -> str:
         return payload.decode("utf-8", "replace")
 
 
+def unpacked(payload: bytes, sent: list[tuple[str, str]]) -> bytes | None:
+    """The payload without the chunks and the compression it was sent in; None if it cannot be read.
+
+    A body that is already plain, whatever its headers say, stays as it is.
+    """
+    if "chunked" in (field(sent, "Transfer-Encoding") or "").lower():
+        chunks, rest = [], payload
+        while match := _CHUNK.match(rest):
+            size = int(match[1], 16)
+            if not size:
+                break
+            chunks.append(rest[match.end():match.end() + size])
+            rest = rest[match.end() + size:].removeprefix(b"\r\n")
+        payload = b"".join(chunks) if chunks else payload
+    for coding in reversed((field(sent, "Content-Encoding") or "").lower().replace(" ", "").split(",")):
+        if coding in ("gzip", "x-gzip") and payload[:2] == b"\x1f\x8b" or coding == "deflate":
+            for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a header of either kind, or without
+                try:
+                    payload = zlib.decompressobj(window).decompress(payload)
+                    break
+                except zlib.error:
+                    continue
+        elif coding not in ("", "identity", "gzip", "x-gzip"):
+            return None
+    return payload
+
+
+def plain_text(payload: bytes, sent: list[tuple[str, str]]) -> str | None:
+    """The main text of a page, or a plain text as it is; None for anything else, such as images and data."""
+    content_type = field(sent, "Content-Type")
+    kind = (content_type or "text/html").split(";")[0].strip().lower()
+    if kind not in ("text/html", "application/xhtml+xml", "text/plain"):
+        return None
+    body = unpacked(payload, sent)
+    if body is None:
+        return None
+    text = decoded(body, content_type)
+    return text if kind == "text/plain" else main_text(text)
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The metadata and the conversion record of a response record; none for anything else.
 
     Both refer to the response by its id and keep its address and date. Their
     own ids follow from that id, so deriving twice gives the same records. The
     metadata block lists the HTTP status and headers as the server sent them and
-    the response's digests; the conversion block is the page's main text.
+    the response's digests; the conversion block is the page's main text. A
+    response without text, such as an image, has a metadata record only.
     """
     head, block = split_head(record or b"")
     version, fields = parse_headers(head)
@@ -80,16 +123,18 @@ def derive(record: bytes | None) -> list[dict]:
     http, payload = split_head(block)
     status, sent = parse_headers(http)
     digest = field(fields, "WARC-Payload-Digest") or sha1(payload)
-    text = main_text(decoded(payload, field(sent, "Content-Type")))
+    text = plain_text(payload, sent)
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
     told = [("http-status", status), *((f"http-header-{name.lower()}", value) for name, value in sent),
             ("source-payload-digest", digest), ("source-block-digest", field(fields, "WARC-Block-Digest") or sha1(block)),
-            ("text-digest", sha1(text.encode()))]
+            *([] if text is None else [("text-digest", sha1(text.encode()))])]
     blocks = {"metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in told).encode()),
-              "conversion": ("text/plain; charset=UTF-8", text.encode())}
+              "conversion": ("text/plain; charset=UTF-8", (text or "").encode())}
+    if text is None:
+        del blocks["conversion"], ids["conversion"]
     rows = []
     for kind, (content_type, body) in blocks.items():
-        other = ids["conversion"] if kind == "metadata" else ids["metadata"]
+        other = ids.get("conversion") if kind == "metadata" else ids["metadata"]
         shared = [("WARC-Target-URI", field(fields, "WARC-Target-URI")), ("WARC-Date", field(fields, "WARC-Date"))]
         rows.append({
             "record_type": kind, "record_id": ids[kind], "refers_to": source, "concurrent_to": other,
@@ -101,7 +146,7 @@ def derive(record: bytes | None) -> list[dict]:
 
 
 def derivatives(responses: DataFrame) -> DataFrame:
-    """Two linked records for each response in the binary column ``record``.
+    """Two linked records for each response in the binary column ``record``, or one where it has no text.
 
     ``record`` in the result holds the finished bytes; written one after the
     other they are a WARC file. Rows that are missing, damaged or of another
