@@ -27,8 +27,12 @@ _NO_LETTER = re.compile(r"[\W\d_]+")
 
 
 def letters(word: str) -> str:
-    """The word in lower case without digits and punctuation."""
-    return word.lower() if word.isalpha() else _NO_LETTER.sub("", word).lower()
+    """The letters of the word in lower case, without digits, fractions and punctuation."""
+    if not word.isalpha():
+        word = _NO_LETTER.sub("", word)
+        if not word.isalpha():  # numbers that are no digits are left
+            word = "".join(filter(str.isalpha, word))
+    return word.lower()
 
 
 def word_features(word: str) -> list[str]:

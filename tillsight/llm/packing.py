@@ -55,7 +55,8 @@ def word_encoder(model: str) -> Memo:
                 return array("I", [token.id for token in merge(spelled)]).tobytes()
         else:
             head = word.rstrip(PUNCTUATION)
-            if head[-1:].isalpha() and len(head) < len(word):
+            # A letter like the dotted capital I, whose lower case ends in a mark, holds on to what follows.
+            if head[-1:].isalpha() and len(head[-1].lower()) == 1 and len(head) < len(word):
                 return known[head] + known[word[len(head):]]
         return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
