@@ -9,3 +9,9 @@ def docs(spark):
     def make(*rows):
         return spark.createDataFrame([(i, text, "other") for i, text in rows], "doc_id long, text string, kept string")
     return make
+
+
+@pytest.fixture(scope="session")
+def sf01(sf001):
+    """The larger sample tables, beside the ones most tests read."""
+    return sf001.removesuffix("sf0.01") + "sf0.1"

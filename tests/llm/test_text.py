@@ -1,8 +1,10 @@
 """Statistics, rules, page text, language, packing, sharding, selection, mixing and archive records."""
 
+import gzip
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -65,6 +67,42 @@ def test_text_beside_the_longest_region_stays(page):
     assert html_text.main_text(page) == f"Title\n{PROSE * 20}\nlast paragraph"
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<body><form><div class=menu>Home</div><article><h1>Title</h1><p>{PROSE}</article></form>", f"Title\n{PROSE}"),
+    (f"<body><form id=page><p>{PROSE}</p><p>{PROSE}</p></form>", f"{PROSE}\n{PROSE}"),
+    (f"<body><nav><a href=/>Home</a><article><p>{PROSE}</article>", PROSE),  # a menu that is never closed
+    (f"<article><p>{PROSE}</p><section id=related-work><p>{PROSE}</section><p class=share-price>Up.</article>", f"{PROSE}\n{PROSE}\nUp."),
+    (f"<article><p>{PROSE}</p><div class=relatedPosts><p>{PROSE} More!</div><div class='ad-slot'>Buy!</div></article>", PROSE),
+    (f"<article><p>{PROSE}</p><ul class=share-this><li><a>Mail</a><li><a>Post</a></ul></article>", PROSE),
+    ("<nav><a>Home</a></nav><form>Search our site <input></form><footer>Imprint</footer>", ""),
+])
+def test_what_belongs_to_the_article(page, text):
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<div>line ", "<div class=ad>", "<b>x</i>", "<form>"])
+def test_unclosed_elements_take_linear_work(opening):
+    def peak(n):
+        tracemalloc.start()
+        html_text.main_text(opening * n + f"<p>{PROSE}")
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    assert peak(20_000) < 20 * peak(2_000) and peak(20_000) < 40_000_000
+
+
+def test_pages_as_a_table(spark):
+    pages = spark.createDataFrame(
+        [(1, f"<article>{PROSE}</article>", "x"), (1, f"<article>{PROSE}</article>", "x"), (2, None, None), (None, "", "y"),
+         (3, f"<article>{'long text ' * 100_000}</article>", "z")], "page_id long, html string, text string")
+    found = html_text.extract_text(pages)
+    assert found.columns == ["page_id", "html", "text"]
+    assert sorted((r["page_id"] or 0, len(r["text"])) for r in found.collect()) == [
+        (0, 0), (1, len(PROSE)), (1, len(PROSE)), (2, 0), (3, 999_999)]
+    assert html_text.extract_text(pages.where("false")).count() == 0
+
+
 def test_language_field_sums_over_all_paths(monkeypatch):
     monkeypatch.setattr(language, "BLOCK", 3)
     draw = np.random.default_rng(4)
@@ -90,14 +128,14 @@ def test_language_of_held_out_documents(spark, sf001):
 
 def test_language_of_odd_texts(docs):
     model = language.fit([("en", PROSE), ("de", "Der schnelle braune Fuchs springt über den faulen Hund am grauen Ufer.")])
-    found = language.predict(docs((0, None), (1, "12 !"), (2, "über den Hund")), model).collect()
-    assert [r["lang_pred"] for r in found] == ["und", "und", "de"]
+    found = language.predict(docs((0, None), (1, "12 !"), (2, "über den Hund"), (3, "½ ² Ⅷ"), (4, "½über² Ⅷ")), model).collect()
+    assert [r["lang_pred"] for r in found] == ["und", "und", "de", "und", "de"]
     assert language.predict(docs((0, PROSE)), None).first()["lang_pred"] == "und"
 
 
 def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(packing.tokenizer_path())
-    texts = [None, "", PROSE * 130, "It's Ünïted. ΑΣ, J̌ x<|endoftext|>y." ] + [PROSE * k for k in range(1, 40)]
+    texts = [None, "", PROSE * 130, "It's Ünïted. ΑΣ, J̌ x<|endoftext|>y.", "TARİHİ. İ, İa!"] + [PROSE * k for k in range(1, 40)]
     found = packing.pack_documents(docs(*enumerate(texts)), packing.tokenizer_path()).collect()
     by_sequence = {}
     for row in found:
@@ -172,3 +210,50 @@ def test_archive_records_refer_to_their_response():
     assert rows[1]["text"] == PROSE and rows[0]["concurrent_to"] == rows[1]["record_id"]
     assert b"http-header-server: made-up" in rows[0]["record"] and warc.sha1(payload).encode() in rows[0]["record"]
     assert warc.derive(None) == warc.derive(b"damaged") == []
+
+
+def chunked(data: bytes) -> bytes:
+    return b"".join(b"%x\r\n%s\r\n" % (len(data[k:k + 40]), data[k:k + 40]) for k in range(0, len(data), 40)) + b"0\r\n\r\n"
+
+
+PAGE = f"<article><p>{PROSE}</article>".encode()
+
+
+@pytest.mark.parametrize("headers, payload, text", [
+    ("Content-Encoding: gzip", gzip.compress(PAGE), PROSE),
+    ("Content-Encoding: deflate", zlib.compress(PAGE), PROSE),
+    ("Content-Encoding: gzip", PAGE, PROSE),  # stored unpacked under the old header
+    ("Transfer-Encoding: chunked", chunked(PAGE), PROSE),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(PAGE)), PROSE),
+    ("Transfer-Encoding: chunked", PAGE, PROSE),
+    ("Content-Encoding: br", b"\x1b\x03", None),
+    ("Content-Type: image/png", b"\x89PNG", None), ("Content-Type: application/json", b"{}", None),
+    ("Content-Type: text/plain; charset=latin-1", "a <b> é".encode("latin-1"), "a <b> é"),
+])
+def test_archive_records_of_packed_and_other_responses(headers, payload, text):
+    response = warc.serialize([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>")],
+                              f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload)
+    rows = warc.derive(response)
+    assert [row["text"] for row in rows] == ([None] if text is None else [None, text])
+    assert rows[0]["concurrent_to"] == (None if text is None else rows[1]["record_id"])
+
+
+def test_archive_records_as_a_table(spark):
+    response = warc.serialize([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>")], b"HTTP/1.1 200 OK\r\n\r\n" + PAGE)
+    records = spark.createDataFrame([(bytearray(response), "x"), (bytearray(response), "x"), (None, "y"), (bytearray(b""), "z")],
+                                    "record binary, text string")
+    assert sorted(str(r["text"]) for r in warc.derivatives(records).collect()) == ["None", "None", PROSE, PROSE]
+    assert warc.derivatives(records.where("false")).count() == 0
+
+
+def test_domains_of_held_out_documents(spark, sf01):
+    """A classifier fitted on half of the labels finds most noise and toxic texts of the other half, and few others."""
+    labels = mixing.label_domains(spark.read.parquet(f"{sf01}/labels.parquet")).withColumn("half", F.xxhash64("doc_id") % 2 == 0)
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").join(labels.where("not half").select("doc_id"), "doc_id", "left_semi")
+    known = spark.read.parquet(f"{sf01}/documents.parquet").join(labels.where("half").select("doc_id"), "doc_id", "left_semi")
+    found = mixing.scored(docs.unionByName(known), labels.where("half"), ["plain", "noise", "toxic"]).join(
+        labels.where("not half"), "doc_id").select("domain", *(F.get("posteriors", F.lit(k)).alias(f"p{k}") for k in range(3)))
+    shares = {r["domain"]: r for r in found.groupBy("domain").agg(
+        *(F.avg((F.col(f"p{k}") > 0.5).cast("int")).alias(f"s{k}") for k in range(3)), F.countDistinct("p0").alias("values")).collect()}
+    assert shares["noise"]["s1"] > 0.85 and shares["toxic"]["s2"] > 0.8 and shares["plain"]["s0"] > 0.98
+    assert shares["plain"]["values"] > 100

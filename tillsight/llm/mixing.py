@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,64 +14,82 @@ from tillsight.session import materialize
 
 #: Labelled documents at most that the classifier is fitted on.
 LABELLED_DOCS = 4_000
+#: Documents of a domain that must have a feature to make it telling, and standard deviations above what chance gives.
+LEAST_DOCS, SURE = 5, 3.0
+#: How many times more frequent than elsewhere it must be there.
+LIFT = 3.0
 #: Shares of all words that the domains are to have.
 TARGETS = {"plain": 0.88, "noise": 0.06, "toxic": 0.06}
 #: Share of all words by which a target may be missed.
 TOLERANCE = 1e-6
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed only once for each row."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def features(text: Column) -> Column:
+    """What a text has: its runs of letters, in lower case, its runs of other characters, and how varied they are in tenths."""
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0))
+    return bind(tokens, lambda every: bind(F.array_distinct(every), lambda once: F.array_append(once, F.concat(
+        F.lit("variety "), F.floor(10 * F.size(once) / F.greatest(F.size(every), F.lit(1))).cast("string")))))
+
+
 @dataclass
 class Classifier:
-    """Telling tokens of some domains, and the posteriors of each combination of them in a text."""
+    """Naive Bayes over telling features: what each adds to the logarithm of each domain's odds.
 
-    telling: list[list[str]]
-    posteriors: dict[tuple[bool, ...], list[float]]
-    prior: list[float]
+    ``weights`` has a row for each domain but the first, which the others are
+    compared with: what a text without any has, then one for each feature.
+    """
 
-    def cell(self, tokens: Column) -> list[Column]:
-        """For each list of telling tokens, whether the text has any of them."""
-        return [F.arrays_overlap(tokens, F.split(F.lit(" ".join(found)), " ")) for found in self.telling]
+    telling: list[str]
+    weights: np.ndarray
+    prior: np.ndarray
 
-    def predict(self, tokens: Column) -> Column:
-        """An array with the probability of each domain."""
-        number = reduce(lambda n, has: 2 * n + has.cast("int"), self.cell(tokens), F.lit(0))
-        return F.get(F.array(*(F.array(*map(F.lit, self.posteriors.get(cell, self.prior)))
-                               for cell in product((False, True), repeat=len(self.telling)))), number)
+    def sums(self, found: Column) -> Column:
+        """An array with the sum of the weights for each domain but the first."""
+        telling = F.split(F.lit("\n".join(self.telling)), "\n")
 
+        def total(at: Column, row: np.ndarray) -> Column:
+            weights = F.split(F.lit(" ".join(f"{x:.4g}" for x in row)), " ").cast("array<double>")
+            return F.aggregate(at, F.lit(float(row[0])), lambda so_far, k: so_far + F.get(weights, k))
 
-def tokens_of(text: Column) -> Column:
-    """The runs of letters, in lower case, and the runs of other characters between white space and letters."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0))
+        places = F.transform(F.array_intersect(found, telling), lambda token: F.array_position(telling, token).cast("int"))
+        return bind(places, lambda at: F.array(*(total(at, row) for row in self.weights)))
+
+    def posteriors(self, sums: Column) -> Column:
+        """An array with the probability of each domain."""
+        odds = [F.lit(float(np.log(self.prior[0])))] + [
+            F.get(sums, F.lit(k)) + float(np.log(p)) for k, p in enumerate(self.prior[1:])]
+        shares = bind(F.array(*odds), lambda x: F.transform(x, lambda y: F.exp(y - F.array_max(x))))
+        return bind(shares, lambda x: F.transform(x, lambda y: y / F.aggregate(x, F.lit(0.0), lambda a, z: a + z)))
 
 
 def classify(labelled: DataFrame, domains: list[str]) -> Classifier:
-    """Fit the classifier to rows of (tokens, domain).
+    """Fit the classifier: count in how many documents of (features, domain) each feature turns up.
 
-    Tokens that turn up in a far larger share of one domain's documents than of
-    the others' are telling. Which domains' telling tokens a text has is its
-    cell, and the labelled documents in that cell give the posteriors, drawn
-    towards the prior where they are few.
+    A feature is telling if a domain has it far more often than chance would
+    give. The many others would only drown the few that are.
     """
     labelled = materialize(labelled)
     sizes = dict(labelled.groupBy("domain").count().collect())
-    every = max(1, sum(sizes.values()))
-    counts = materialize(
-        labelled.select("domain", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").agg(
-            F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains))))
-    telling = []
-    for k, domain in enumerate(domains):
-        inside = F.col(f"n{k}") / max(1, sizes.get(domain, 0))
-        outside = (F.col("n") - F.col(f"n{k}") + 1) / (every - sizes.get(domain, 0) + 1)
-        found = [row["token"] for row in counts.where((inside > 10 * outside) & (inside >= 0.01) & (F.col(f"n{k}") >= 5)).orderBy("token").collect()]
-        if found:
-            telling.append(found)
-    prior = [(sizes.get(d, 0) + 1) / (every + len(domains)) for d in domains]
-    model = Classifier(telling, {}, prior)
-    cells: dict[tuple[bool, ...], list[float]] = {}
-    for *cell, domain, n in labelled.groupBy(*model.cell(F.col("tokens")), "domain").count().collect():
-        cells.setdefault(tuple(cell), list(prior))[domains.index(domain)] += n
-    model.posteriors = {cell: [x / sum(found) for x in found] for cell, found in cells.items()}
-    return model
+    n = np.array([sizes.get(domain, 0) for domain in domains], float)
+    counts = labelled.select("domain", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("n"), *(F.count_if(F.col("domain") == domain).alias(f"n{k}") for k, domain in enumerate(domains)))
+    above = F.lit(False)
+    for k, share in enumerate(n / max(1.0, n.sum())):
+        inside, chance = F.col(f"n{k}"), F.col("n") * float(share)
+        above |= (inside >= LEAST_DOCS) & (inside - chance > SURE * F.sqrt(chance * float(1 - share))) & (
+            inside * float(1 - share) > LIFT * (F.col("n") - inside) * float(share))
+    rows = counts.where(above).orderBy("feature").collect()  # some of what LABELLED_DOCS documents have
+    found = np.array([row[2:] for row in rows], float).reshape(-1, len(domains)).T
+    shares = (found + 0.1) / (n[:, None] + 0.2)
+    odds, without = np.log(shares / (1 - shares)), np.log(1 - shares).sum(1)  # what is missing tells something too
+    weights = np.column_stack([without[1:] - without[0], odds[1:] - odds[0]])
+    weights[n[1:] == 0] = 0  # nothing is known of a domain without labelled documents
+    return Classifier([row["feature"] for row in rows], weights if n[0] else 0 * weights, (n + 1) / (n + 1).sum())
 
 
 def rate(posteriors: Column, steps: list[list[float]]) -> Column:
@@ -116,27 +133,38 @@ def fit_rates(docs: DataFrame, targets: list[float]) -> list[list[float]]:
         steps.append([float(x) for x in np.linalg.pinv(shares[len(k):].reshape(len(k), -1), rcond=1e-9) @ miss])
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """``docs`` with ``n_words``, ``posteriors`` (a struct by domain) and ``rate``.
+def scored(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
+    """``docs`` with ``n_words`` and ``posteriors``, an array with the probability of each domain.
 
     ``labelled`` gives the domain of some documents as (doc_id, domain); at most
-    ``LABELLED_DOCS`` of them train the classifier. ``rate`` is how often to use
-    a document, 0 or more, so that the expected words of each domain have the
-    shares in ``targets``. A missing or empty text has no words and the rate of
-    its posteriors. Columns of these names are replaced; no rows give no rows.
+    ``LABELLED_DOCS`` of them train the classifier.
     """
-    domains = list(targets)
     chosen = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").dropDuplicates(
         ["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(LABELLED_DOCS)
-    model = classify(
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(tokens_of(F.col("text")).alias("tokens"), "domain"),
-        domains)
+    model = classify(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        features(F.col("text")).alias("features"), "domain"), domains)
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), f"{SPACE_CLASS}+"), "")
-    read = docs.withColumn("_tokens", tokens_of(F.col("text"))).withColumns({
-        "n_words": F.size(words).cast("long"), "posteriors": model.predict(F.col("_tokens"))}).drop("_tokens")
-    steps = fit_rates(materialize(read.select("n_words", "posteriors")), list(targets.values()))
-    return read.withColumn("rate", rate(F.col("posteriors"), steps)).withColumn(
-        "posteriors", F.struct(*(F.get("posteriors", F.lit(i)).alias(d) for i, d in enumerate(domains))))
+    return docs.withColumns({"n_words": F.size(words).cast("long"),
+                             "posteriors": model.posteriors(model.sums(features(F.col("text"))))})
+
+
+def rated(docs: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """Stored ``docs`` with the ``rate`` that meets the targets, and ``posteriors`` as a struct by domain."""
+    steps = fit_rates(docs, list(targets.values()))
+    return docs.withColumn("rate", rate(F.col("posteriors"), steps)).withColumn(
+        "posteriors", F.struct(*(F.get("posteriors", F.lit(i)).alias(d) for i, d in enumerate(targets))))
+
+
+def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """``docs`` with ``n_words``, ``posteriors`` (a struct by domain) and ``rate``.
+
+    ``labelled`` gives the domain of some documents. ``rate`` is how often to use
+    a document, 0 or more, so that the expected words of each domain have the
+    shares in ``targets``. A missing or empty text has no words and the rate of
+    its posteriors. Repeated rows get equal rates. Columns of these names are
+    replaced; no rows give no rows.
+    """
+    return rated(materialize(scored(docs, labelled, list(targets))), targets)
 
 
 def draw(docs: DataFrame) -> DataFrame:
@@ -155,4 +183,5 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to train on each document for a corpus that is nearly all plain text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return mixed(docs, label_domains(read_table(spark, folder, "labels")), TARGETS).drop("text")
+    known = scored(docs, label_domains(read_table(spark, folder, "labels")), list(TARGETS))
+    return rated(materialize(known.drop("text")), TARGETS)
