@@ -61,9 +61,9 @@ class Classifier:
 
     def posteriors(self, sums: Column) -> Column:
         """An array with the probability of each domain."""
-        odds = [F.lit(float(np.log(self.prior[0])))] + [
-            F.get(sums, F.lit(k)) + float(np.log(p)) for k, p in enumerate(self.prior[1:])]
-        shares = bind(F.array(*odds), lambda x: F.transform(x, lambda y: F.exp(y - F.array_max(x))))
+        prior = F.array(*(F.lit(float(x)) for x in np.log(self.prior)))
+        odds = F.zip_with(F.concat(F.array(F.lit(0.0)), sums), prior, lambda x, y: x + y)
+        shares = bind(odds, lambda x: F.transform(x, lambda y: F.exp(y - F.array_max(x))))
         return bind(shares, lambda x: F.transform(x, lambda y: y / F.aggregate(x, F.lit(0.0), lambda a, z: a + z)))
 
 
