@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.operators import measures
+from tillsight.operators import audit, measures
 from tillsight.operators.baskets import product_affinity
 from tillsight.operators.dimensions import attach
 from tillsight.plans.dashboard import jobs
@@ -19,7 +22,7 @@ DASHBOARD_QUERIES = [
     "declining_periods", "revenue_volatility", "purchase_patterns", "calculate_measure",
     "top_products_by_revenue", "top_stores_per_country", "monthly_revenue_lag", "kpi_unpivot",
     "store_performance_scorecard", "category_margin_trend", "promo_revenue_split",
-    "order_lines_month_load", "dashboard_fact_refresh", "product_affinity", "store_opening_effect",
+    "order_lines_month_load", "dashboard_fact_refresh", "product_affinity", "store_opening_effect", "order_lines_audit",
 ]
 
 
@@ -107,3 +110,23 @@ def test_revenue_around_events_adds_up_to_the_store(spark, sf001):
         "UNION ALL SELECT DISTINCT receipt_id, -1, store_id, total_sales FROM past_receipts) GROUP BY ALL").fetchall()}
     for r in jobs.store_opening_effect(spark, sf001).collect():
         assert r["revenue_before"] + r["revenue_after"] == whole.get(r["store_id"], 0)
+
+
+def test_audit_finds_each_kind_of_broken_line(spark):
+    # Made-up lines: a good one, then one for each rule, and an order split between a guest and a customer.
+    good = dict(order_id=1, line_no=1, order_ts=datetime.datetime(2021, 5, 1, 12), customer_id=1, store_id=1, product_id=1, quantity=2,
+                unit_price=Decimal("5.00"), gross_sales=Decimal(10), discount_rate=Decimal("0.10"), discount_amount=Decimal(1),
+                total_sales=Decimal(9), cost=Decimal(4), profit=Decimal(5))
+    changes = {"unknown_store": {"store_id": 9}, "unknown_product": {"product_id": 9}, "unknown_customer": {"customer_id": 9},
+               "wrong_gross": {"quantity": 3}, "wrong_discount": {"discount_rate": Decimal("0.20")}, "wrong_profit": {"profit": Decimal(6)},
+               "missing_cost": {"cost": None}, "before_opening": {"order_ts": datetime.datetime(2019, 12, 31, 12)},
+               "after_closing": {"order_ts": datetime.datetime(2022, 1, 2, 12)}, "before_launch": {"product_id": 2}}
+    rows = [good] + [good | change | {"order_id": k} for k, change in enumerate(changes.values(), 2)]
+    rows += [good | {"order_id": 50}, good | {"order_id": 50, "line_no": 2, "customer_id": None}]
+    fields = tables.schemas.ORDER_LINES.fields
+    lines = spark.createDataFrame([tuple(row.get(f.name) for f in fields) for row in rows], tables.schemas.ORDER_LINES)
+    stores = spark.createDataFrame([(1, datetime.date(2020, 1, 1), datetime.date(2022, 1, 1))], "store_id long, opened_on date, closed_on date")
+    products = spark.createDataFrame([(1, datetime.date(2019, 1, 1)), (2, datetime.date(2021, 6, 1))], "product_id long, launched_on date")
+    shoppers = spark.createDataFrame([(1,)], "customer_id long")
+    found = sorted((r["order_id"], r["rule"]) for r in audit.broken_lines(lines, stores, products, shoppers).collect())
+    assert found == [(k, rule) for k, rule in enumerate(changes, 2)] + [(50, "split_order")] * 2

@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from tillsight.functions import calendar as cal
 from tillsight.functions.numeric import ratio, total
-from tillsight.operators import baskets, events, measures
+from tillsight.operators import audit, baskets, events, measures
 from tillsight.operators.dimensions import attach, keep_members
 from tillsight.operators.ranking import top_performers
 from tillsight.operators.reshape import unpivot_measures
+from tillsight.operators.rfm import distinct_lines
 from tillsight.session import materialize, output_dir
 from tillsight.sources import tables
 
@@ -278,6 +279,19 @@ def order_lines_month_load(spark: SparkSession, base: str, target: str | None =
     return loaded.select(*LINE_COLUMNS, "order_month")
 
 
+def order_lines_audit(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Lines of the export with broken references, sums or dates, by rule, before dashboards are built on it.
+
+    Every such line is written with the rule's name, replacing the previous findings.
+    """
+    target = target or os.path.join(output_dir(spark), "order_lines_audit")
+    lines = distinct_lines(tables.order_lines(spark, base))
+    audit.broken_lines(lines, tables.stores(spark, base), tables.products(spark, base), tables.shoppers(spark, base)) \
+        .write.mode("overwrite").parquet(target)
+    keys = tables.order_lines(spark, base).select("order_id", "line_no").distinct()
+    return audit.audit_report(spark.read.parquet(target), keys)
+
+
 FACT_COLUMNS = ["order_id", "line_no", "order_ts", "order_date", "customer_id", "store_id",
                 "product_id", "purchase_type", "payment_method", "quantity", "unit_price",
                 "gross_sales", "discount_amount", "total_sales", "cost", "profit", "is_promo",
