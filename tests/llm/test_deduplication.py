@@ -23,6 +23,21 @@ def test_join_of_frequent_and_rare_keys(spark):
     assert joined == {(i, "a") for i in range(300)} | {(300, "b"), (301, "b")}
 
 
+def test_rows_of_a_frequent_key_stay_spread(spark):
+    rows = spark.range(0, 8_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 4 > 0, -1).otherwise(F.col("id")))
+    found = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    sizes = [r["count"] for r in join_counted(rows, found, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) <= 2_000
+
+
+def test_components_of_a_large_star_with_tails(spark):
+    links = spark.range(1, 4_000).selectExpr("0L as a", "id as b").union(
+        spark.range(1, 400).selectExpr("id as a", "id + 10000 as b")).union(
+        spark.range(0, 300).selectExpr("50000L as a", "50001 + id as b"))
+    found = components(links).groupBy("component").agg(F.count("*").alias("n"), F.countDistinct("node").alias("nodes"))
+    assert {tuple(r) for r in found.collect()} == {(0, 4_399, 4_399), (50_000, 301, 301)}
+
+
 def brute_force(rows, width, percent):
     sets = {}
     for i, text in rows:

@@ -15,6 +15,8 @@ from tillsight.session import materialize
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 #: A key is frequent if more than one in this many rows hold it, and more than FEW rows.
 FREQUENT, FEW = 1_000, 100
+#: Tasks that share the nodes of one component while it is renamed.
+SHARES = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,9 +107,19 @@ def join_counted(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFram
     shuffled to. There are fewer than ``FREQUENT`` such keys, so they are broadcast.
     """
     found = materialize(found)
+    return join_split(rows, found, keys, frequent_from(found))
+
+
+def frequent_from(found: DataFrame) -> float | None:
+    """The number of rows above which a key of ``found`` is frequent; None if no key is."""
     most, total = found.agg(F.max("n"), F.sum("n")).first()
     least = max((total or 0) / FREQUENT, FEW)
-    if (most or 0) <= least:
+    return least if (most or 0) > least else None
+
+
+def join_split(rows: DataFrame, found: DataFrame, keys: list[str], least: float | None) -> DataFrame:
+    """The join of ``join_counted`` for a stored ``found`` whose keys are frequent from ``least`` on."""
+    if least is None:
         return rows.join(found.drop("n"), keys)
     frequent = F.broadcast(found.where(F.col("n") > least).drop("n"))
     return rows.join(frequent, keys).unionByName(
@@ -121,7 +133,8 @@ def components(links: DataFrame) -> DataFrame:
     a component is named by its smallest node. Each pass merges every node into
     a neighbour, until no edge is left: in turns into the smallest one, which
     settles stars at once, and into the first in a pseudo-random order drawn
-    anew, which shrinks chains of any order by a constant factor.
+    anew, which shrinks chains of any order by a constant factor. Nodes with many
+    edges, and components with many nodes, do not gather their rows in one task.
     """
     edges = materialize(
         links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -133,15 +146,22 @@ def components(links: DataFrame) -> DataFrame:
             F.struct(F.col("a").alias("name"), F.col("b").alias("other")),
             F.struct(F.col("b").alias("name"), F.col("a").alias("other")))).alias("edge")).select("edge.*")
         first = materialize(
-            both.groupBy("name").agg(F.min(F.struct(rank("other").alias("rank"), "other")).alias("best"))
+            both.groupBy("name").agg(F.min(F.struct(rank("other").alias("rank"), "other")).alias("best"),
+                                     F.count("*").alias("n"))
             .select("name", F.when(rank("name") <= F.col("best.rank"), F.col("name"))
-                    .otherwise(F.col("best.other")).alias("new")))
-        named = named.join(first, "name", "left").select("node", F.coalesce("new", "name").alias("name"))
+                    .otherwise(F.col("best.other")).alias("new"), "n"))
+        # Every node starts with a name of its own; later a name may have many nodes, which are dealt to SHARES tasks.
+        share = F.pmod(F.hash("node"), F.lit(SHARES if step else 1))
+        renamed = first.where("name <> new").select(
+            "name", "new", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1 if step else 0))).alias("share"))
+        named = named.withColumn("share", share).join(renamed, ["name", "share"], "left").select(
+            "node", F.coalesce("new", "name").alias("name"))
+        least = frequent_from(first)
+        merged = join_split(edges, first.select(F.col("name").alias("a"), F.col("new").alias("x"), "n"), ["a"], least)
         edges = materialize(
-            edges.join(first.select(F.col("name").alias("a"), F.col("new").alias("x")), "a")
-            .join(first.select(F.col("name").alias("b"), F.col("new").alias("y")), "b")
+            join_split(merged, first.select(F.col("name").alias("b"), F.col("new").alias("y"), "n"), ["b"], least)
             .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         step += 1
     named = materialize(named)
-    smallest = named.groupBy("name").agg(F.min("node").alias("component"))
-    return named.join(smallest, "name").select("node", "component")
+    smallest = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("n"))
+    return join_counted(named, smallest, ["name"]).select("node", "component")

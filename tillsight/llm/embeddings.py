@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import components, read_table, running_totals
+from tillsight.llm.common import components, join_counted, read_table, running_totals
 from tillsight.session import materialize
 
 #: Vectors in a block; a tile compares two blocks.
@@ -78,9 +78,11 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     non-finite component is linked with nothing. Equal vectors are compared
     once and counted as often as they occur. No rows give no rows.
     """
-    usable = vectors.where(
+    vectors = vectors.select("vec_id", "label", "embedding", F.coalesce(F.expr(
         "label is not null and embedding is not null and exists(embedding, x -> x <> 0)"
-        " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+        " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"),
+        F.lit(False)).alias("usable"))
+    usable = vectors.where("usable")
     classes = materialize(
         usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("same"), F.count("*").alias("n"))
         .withColumn("size", F.size("embedding")))
@@ -133,12 +135,14 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     found = materialize(tiles.groupBy("label", "size", "first", "second").applyInArrow(
         compare, "a bigint, b bigint, links bigint"))
     linked = (
-        classes.select("label", "embedding", "same", "n")
+        classes.select("label", "embedding", "same", "n", F.col("n").alias("copies"))
         .join(found.groupBy(F.col("a").alias("same")).agg(F.sum("links").alias("links")), "same", "left")
         .join(components(found).select(F.col("node").alias("same"), "component"), "same", "left"))
-    return vectors.select("vec_id", "label", "embedding").join(linked, ["label", "embedding"], "left").select(
-        "vec_id", F.coalesce(F.col("n") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "same", "vec_id").alias("component_id"))
+    found_links = join_counted(usable, linked, ["label", "embedding"]).select(
+        "vec_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"),
+        F.coalesce("component", "same").alias("component_id"))
+    return found_links.unionByName(vectors.where("not usable").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
 
 
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ ROWS = 5
 MISSED = 0.001
 #: Shingles, and documents, that one block of the comparison holds.
 BLOCK_SHINGLES, BLOCK_DOCS = 400_000, 2_000
+#: Later blocks whose copies of a group's opening block are made in one task.
+PARTNERS = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -102,14 +104,14 @@ def candidates(sketches: DataFrame, bands: int) -> DataFrame:
     single = materialize(
         sketches.select("doc_id", F.posexplode("keys").alias("band", "key")))
     shared = single.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    halves = join_counted(single, shared, ["band", "key"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("band", "key")).alias("found"))  # 2 * bands entries at most
+    halves = materialize(join_counted(single, shared, ["band", "key"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("band", "key")).alias("found")))  # 2 * bands entries at most
     first = F.filter("found", lambda k: k["band"] < bands)
     second = F.filter("found", lambda k: k["band"] >= bands)
     tables = halves.select("doc_id", F.explode(F.flatten(F.transform(first, lambda a: F.transform(
         second, lambda b: F.xxhash64(a["band"], b["band"], a["key"], b["key"]))))).alias("table"))
     centers = tables.groupBy("table").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return tables.join(centers.drop("n"), "table").where("doc_id <> b").select(
+    return join_counted(tables, centers, ["table"]).where("doc_id <> b").select(
         F.col("doc_id").alias("a"), "b").distinct()
 
 
@@ -166,9 +168,12 @@ def compared(blocks: DataFrame, opening: DataFrame, docs: DataFrame, width: int,
     pairs = spans.withColumnRenamed("block", "first").join(later, "name").where(
         f"first <= second and ({wanted}) and 100 * most >= {percent} * other_least"
         f" and 100 * other_most >= {percent} * least")
-    units = pairs.select("name", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    units = pairs.select("name", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"),
+                         F.expr(f"second div {PARTNERS}").alias("part"))
+    parts = units.select("name", "block", "part").distinct()
     placed = (
-        blocks.join(units, ["name", "block"]).join(docs.select("doc_id", "text"), "doc_id")
+        blocks.join(parts, ["name", "block"]).join(units, ["name", "block", "part"])
+        .join(docs.select("doc_id", "text"), "doc_id")
         .select("first", "second", "block", "name", "doc_id", "text"))
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
