@@ -15,6 +15,14 @@ def test_components_of_stars_and_chains(spark):
     assert found == {**{k: 9 for k in range(9, 30)}, **{k: 100 for k in range(100, 141)}}
 
 
+def test_expected_size_of_components_does_not_grow_with_the_passes(spark):
+    nodes = list(range(120))
+    random.Random(4).shuffle(nodes)  # a chain in random order takes several passes
+    found = components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {(k, 0) for k in nodes}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 500
+
+
 def test_join_of_frequent_and_rare_keys(spark):
     keys = [1] * 300 + [2, 2, 3, None]
     rows = spark.createDataFrame(list(enumerate(keys)), "id long, key long")

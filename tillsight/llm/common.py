@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillsight.session import materialize
+from tillsight.session import materialize, stored
 
 #: ASCII white space.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
@@ -100,6 +100,15 @@ def running_totals(rows: DataFrame, order: list[Column], size: Column) -> DataFr
                 (F.col("size_before_range") + F.col("s")).alias("size_before"), "size_total"))
 
 
+def join_sorted(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """The join of two tables that grow with the corpus, by sorting both.
+
+    Left to itself, Spark sends a side that is small enough for a broadcast through
+    the driver. A job of many such joins would hold many of them there at once.
+    """
+    return rows.join(other.hint("merge"), keys, how)
+
+
 def join_counted(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join of ``rows`` with ``found``, which has one row for each key and in ``n`` how many rows hold it.
 
@@ -120,10 +129,10 @@ def frequent_from(found: DataFrame) -> float | None:
 def join_split(rows: DataFrame, found: DataFrame, keys: list[str], least: float | None) -> DataFrame:
     """The join of ``join_counted`` for a stored ``found`` whose keys are frequent from ``least`` on."""
     if least is None:
-        return rows.join(found.drop("n"), keys)
+        return join_sorted(rows, found.drop("n"), keys)
     frequent = F.broadcast(found.where(F.col("n") > least).drop("n"))
     return rows.join(frequent, keys).unionByName(
-        rows.join(frequent.select(keys), keys, "left_anti").join(found.where(F.col("n") <= least).drop("n"), keys))
+        join_sorted(rows.join(frequent.select(keys), keys, "left_anti"), found.where(F.col("n") <= least).drop("n"), keys))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def components(links: DataFrame) -> DataFrame:
     anew, which shrinks chains of any order by a constant factor. Nodes with many
     edges, and components with many nodes, do not gather their rows in one task.
     """
-    edges = materialize(
+    edges = stored(
         links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     named = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("name", F.col("node"))
     step = 0
@@ -145,7 +154,7 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.select(F.explode(F.array(
             F.struct(F.col("a").alias("name"), F.col("b").alias("other")),
             F.struct(F.col("b").alias("name"), F.col("a").alias("other")))).alias("edge")).select("edge.*")
-        first = materialize(
+        first = stored(
             both.groupBy("name").agg(F.min(F.struct(rank("other").alias("rank"), "other")).alias("best"),
                                      F.count("*").alias("n"))
             .select("name", F.when(rank("name") <= F.col("best.rank"), F.col("name"))
@@ -154,14 +163,13 @@ def components(links: DataFrame) -> DataFrame:
         share = F.pmod(F.hash("node"), F.lit(SHARES if step else 1))
         renamed = first.where("name <> new").select(
             "name", "new", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1 if step else 0))).alias("share"))
-        named = named.withColumn("share", share).join(renamed, ["name", "share"], "left").select(
-            "node", F.coalesce("new", "name").alias("name"))
+        named = stored(join_sorted(named.withColumn("share", share), renamed, ["name", "share"], "left").select(
+            "node", F.coalesce("new", "name").alias("name")))
         least = frequent_from(first)
         merged = join_split(edges, first.select(F.col("name").alias("a"), F.col("new").alias("x"), "n"), ["a"], least)
-        edges = materialize(
+        edges = stored(
             join_split(merged, first.select(F.col("name").alias("b"), F.col("new").alias("y"), "n"), ["b"], least)
             .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         step += 1
-    named = materialize(named)
     smallest = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("n"))
     return join_counted(named, smallest, ["name"]).select("node", "component")
