@@ -5,7 +5,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillsight.operators import rfm
 from tillsight.operators.quantiles import exact_percentiles
 from tillsight.operators.rfm import rfm_cut_points, rfm_scores
 from tillsight.plans.customers import jobs
@@ -30,6 +32,19 @@ def test_matches_reference_sql(spark, request, folder, name):
     check_against_sql(df, reference_sql("tillsight.plans.customers", name), base, rel=1e-9)
 
 
+@pytest.mark.parametrize("name", [
+    "churn_risk",
+])
+def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch, name):
+    deal, dealt = rfm.distinct_lines, []
+    monkeypatch.setattr(rfm, "LINES_PER_TASK", 400)
+    monkeypatch.setattr(rfm, "distinct_lines", lambda lines: dealt.append((lines.count(), deal(lines))) or dealt[-1][1])
+    getattr(jobs, name)(spark, sf0001)
+    assert dealt
+    for lines, found in dealt:
+        assert lines > 800 and found.select(F.spark_partition_id()).distinct().count() > lines / 800
+
+
 def _pct(spark, values, probs, clamp, buckets=4):
     df = spark.createDataFrame([(v,) for v in values], "x int")
     rows = exact_percentiles(df, "x", probs, clamp=clamp, buckets=buckets).orderBy("p").collect()

@@ -26,6 +26,8 @@ from tillsight.operators.quantiles import exact_percentiles
 from tillsight.session import materialize
 
 DEC = T.DecimalType(38, 4)
+# Lines that one task removes repeats from and sums by order; these take about 1 KB each.
+LINES_PER_TASK = 100_000
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
 RFM_MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -44,9 +46,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each (order_id, line_no) once, hash-partitioned by ``order_id``.
 
     Later per-order aggregations reuse this partitioning without another
-    shuffle; an order has a bounded number of lines, so no task is hot.
+    shuffle; an order has a bounded number of lines, so no task is hot. The
+    number of tasks follows the number of lines: by their compressed size alone,
+    Spark would give one task more lines than fit its memory.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
+    tasks = lines.count() // LINES_PER_TASK + 1
+    return lines.repartition(tasks, "order_id").dropDuplicates(["order_id", "line_no"])
 
 
 def customer_orders(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
