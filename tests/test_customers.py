@@ -36,6 +36,7 @@ def test_matches_reference_sql(spark, request, folder, name):
     "churn_risk",
     "customer_360",
     "discount_dependency",
+    "discount_usage",
 ])
 def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch, name):
     deal, dealt = rfm.distinct_lines, []
