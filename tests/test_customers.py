@@ -37,6 +37,7 @@ def test_matches_reference_sql(spark, request, folder, name):
     "customer_360",
     "discount_dependency",
     "discount_usage",
+    "promotion_effectiveness",
 ])
 def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch, name):
     deal, dealt = rfm.distinct_lines, []
