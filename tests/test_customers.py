@@ -38,6 +38,7 @@ def test_matches_reference_sql(spark, request, folder, name):
     "discount_dependency",
     "discount_usage",
     "promotion_effectiveness",
+    "revenue_concentration",
 ])
 def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch, name):
     deal, dealt = rfm.distinct_lines, []
