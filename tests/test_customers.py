@@ -39,6 +39,7 @@ def test_matches_reference_sql(spark, request, folder, name):
     "discount_usage",
     "promotion_effectiveness",
     "revenue_concentration",
+    "rfm_segment_migration",
 ])
 def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch, name):
     deal, dealt = rfm.distinct_lines, []
