@@ -43,6 +43,7 @@ def test_matches_reference_sql(spark, request, folder, name):
     "rfm_segmentation",
     "segment_behavior",
     "segment_distribution",
+    "segment_scorecard",
 ])
 def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch, name):
     deal, dealt = rfm.distinct_lines, []
