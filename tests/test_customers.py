@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.operators import rfm
-from tillsight.operators.quantiles import exact_percentiles
+from tillsight.operators.quantiles import count_below, exact_percentiles
 from tillsight.operators.rfm import rfm_cut_points, rfm_scores
 from tillsight.plans.customers import jobs
 from tillsight.plans.sql import reference_sql
@@ -61,6 +61,12 @@ def _pct(spark, values, probs, clamp, buckets=4):
     return [None if r["value"] is None else float(r["value"]) for r in rows]
 
 
+def test_bounds_below_a_value_are_counted(spark):
+    rows = [([2 * (k // 2) for k in range(size)], value) for size in (0, 1, 3, 6, 63) for value in range(-1, 66, 3)]
+    found = spark.createDataFrame(rows, "bounds array<int>, v int").select("bounds", "v", count_below("bounds", "v", 64).alias("n"))
+    assert all(r["n"] == sum(b < r["v"] for b in r["bounds"]) for r in found.collect())
+
+
 def test_exclusive_percentiles_interpolate(spark):
     values = [10, 20, 30, 40, 50, 60, 70, 80, 90, 100]
     assert _pct(spark, values, [0.2, 0.4, 0.6, 0.8], False) == [22.0, 44.0, 66.0, 88.0]

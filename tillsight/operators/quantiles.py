@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,13 @@ def _fractions(probs: Sequence[float]) -> list[Fraction]:
     return out
 
 
+def count_below(bounds: str, value: str, most: int) -> Column:
+    """How many of the sorted ``bounds``, fewer than ``most``, are below ``value``: a binary search."""
+    steps = [F.lit(1 << k) for k in reversed(range(most.bit_length()))]
+    return F.aggregate(F.array(*steps), F.lit(0), lambda found, step: F.when(
+        F.get(F.col(bounds), found + step - 1) < F.col(value), found + step).otherwise(found))
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       by: Sequence[str] = (), clamp: bool = False,
                       buckets: int = 64, value_type: T.DataType = VALUE) -> DataFrame:
@@ -66,7 +73,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         F.percentile_approx("v", cuts, 1000 * buckets).alias("bounds"),
         F.sum("c").alias("n"))
     keyed = counts.join(F.broadcast(bounds), on=by, how="inner") if by else counts.crossJoin(bounds)
-    keyed = keyed.withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v"))))
+    keyed = keyed.withColumn("bucket", count_below("bounds", "v", buckets))
     keyed = keyed.drop("bounds")
 
     # Rank range of each distinct value: offset of its bucket + running count.
@@ -85,9 +92,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                            (F.col("bucket_start") + F.col("hi") - 1).alias("rank_hi"))
 
     # Wanted ranks: floor(h) and floor(h) + 1 for each p, placed in their bucket.
-    spark = df.sparkSession
-    probs_df = spark.createDataFrame(
-        [(float(f), f.numerator, f.denominator) for f in fracs], "p double, num long, den long")
+    probs_df = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(float(f)).alias("p"), F.lit(f.numerator).cast("long").alias("num"),
+                 F.lit(f.denominator).cast("long").alias("den")) for f in fracs])))
     groups = bounds.select(*by, "n")
     targets = groups.crossJoin(F.broadcast(probs_df))
     h_num = F.col("num") * (F.col("n") + 1)
