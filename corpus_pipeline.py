@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import language, mixing, near_duplicates, packing, quality_rules
-from tillsight.llm.common import read_table
+from tillsight.llm.common import join_sorted, read_table
 from tillsight.session import checkpoint_dir, materialize
 
 
@@ -41,9 +41,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
     groups = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_row"), "component_id")
-    kept = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+    kept = join_sorted(numbered.select("_row", "doc_id"), groups, ["_row"]).groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    return join_sorted(numbered, kept, ["_row"], "left_semi").select(docs.columns)
 
 
 def to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,10 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, found), key=str) == sorted([rows[0], rows[3], rows[5]], key=str)
+
+
+def test_near_duplicates_are_dropped_without_a_broadcast(spark, docs):
+    texts = [" ".join(f"w{k}x{i // 2}" for k in range(40)) for i in range(20)]
+    found = corpus_pipeline.without_near_duplicates(spark, docs(*enumerate(texts)), "")
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(0, 20, 2))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from tillsight.llm.common import Memo, add_columns, components, join_counted, read_table, running_totals
+from tillsight.llm.common import Memo, add_columns, components, join_counted, join_sorted, read_table, running_totals
 from tillsight.session import materialize
 
 #: Two collections of b band keys, each of ROWS minhashes, give b * b tables of keys of 2 * ROWS minhashes
@@ -239,11 +239,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = materialize(sketch(docs, width, bands))
     classes = materialize(sketches.groupBy("n_shingles", "digest").agg(
         F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("same"), F.count("*").alias("n")))
-    distinct = sketches.join(classes.select(F.col("same").alias("doc_id")), "doc_id", "left_semi")
+    distinct = join_sorted(sketches, classes.select(F.col("same").alias("doc_id")), ["doc_id"], "left_semi")
     groups = components(candidates(distinct, bands)).select(F.col("node").alias("doc_id"), F.col("component").alias("name"))
-    sized = groups.join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    sized = join_sorted(groups, distinct.select("doc_id", "n_shingles"), ["doc_id"])
     found = components(confirmed(sized, docs, width, percent))
-    named = classes.join(found.select(F.col("node").alias("same"), "component"), "same", "left").select(
+    named = join_sorted(classes, found.select(F.col("node").alias("same"), "component"), ["same"], "left").select(
         "n_shingles", "digest", "n", F.coalesce("component", "same").alias("component"))
     return join_counted(sketches.drop("keys"), named, ["n_shingles", "digest"]).select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
