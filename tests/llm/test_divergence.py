@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillsight.llm import divergence
@@ -69,3 +71,28 @@ def test_shares_are_exact_for_large_counts():
     n = np.array([1, 7_999_999_999_999_999, 8_000_000_000_000_000, 123_456_789_012_345])
     total = 8_000_000_000_000_000
     assert divergence.share(n, total).tolist() == [1 + 10 ** 9 * int(k) // total for k in n]
+
+
+def test_terms_are_freed_with_their_batch():
+    class Documents:
+        mapInArrow = staticmethod(lambda run, schema: run)
+
+    run = divergence.term_counts(Documents, {("en", "a"): (0, 0)}, {0}, 64)
+    batch = pa.RecordBatch.from_pylist([{"text": "one two two", "lang": "en", "source": "a"}])
+    list(run([batch]))
+    gc.collect()
+    gc.disable()
+    try:
+        assert [sum(out.column("n").to_pylist()) for out in run([batch] * 5)] == [3] * 5
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_batches_are_cut_by_bytes_of_text(monkeypatch):
+    monkeypatch.setattr(divergence, "PIECE", 10)
+    texts = ["", "abcd", "é" * 3, "x" * 35, "", "y", "z" * 9]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(rows, pa.string())}) for rows in (texts, [])]
+    cut = [piece.column("text").to_pylist() for piece in divergence.pieces(batches)]
+    assert sum(cut, []) == texts and len(cut) > 2
+    assert all(sum(len(text.encode()) for text in piece[1:]) < 10 for piece in cut)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ TOP = 200
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 #: Counts, of so many terms in all sources, that a task compares at once.
 CELLS = 500_000
+#: Bytes of text whose terms a task holds at once; the counts take about 30 times as much.
+PIECE = 5_000_000
 
 
 def digester(bits: int) -> Memo:
@@ -32,16 +35,27 @@ def digester(bits: int) -> Memo:
     return Memo(lambda term: (xxh3_64_intdigest(term) >> 64 - bits) - (1 << bits - 1))
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``PIECE`` bytes of text; a longer text stays whole."""
+    for batch in batches:
+        piece = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // PIECE
+        start = 0
+        for end in np.flatnonzero(np.diff(piece, append=-1)) + 1:
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def term_names(docs: DataFrame, bits: int) -> DataFrame:
     """(digest, term, last): the smallest and the largest term of each digest."""
     layout = pa.schema([("digest", pa.int64()), ("term", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest_of = digester(bits)
-        for batch in batches:
+        for batch in pieces(batches):
             terms: set[bytes] = set()
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 terms.update(text.translate(LETTERS).split())
+            terms = {term for term in terms if term not in digest_of}  # the others were sent before
             yield pa.RecordBatch.from_arrays([pa.array([digest_of[term] for term in terms], pa.int64()),
                                               pa.array(terms, pa.binary()).cast(pa.string())], schema=layout)
 
@@ -62,9 +76,8 @@ def term_counts(docs: DataFrame, groups: dict[tuple[str, str], tuple[int, int]],
         digest_of = digester(bits)
         numbers = np.array([*groups.values()], np.int32).reshape(-1, 2)
         order = {group: k for k, group in enumerate(groups)}
-        for batch in batches:
-            codes: defaultdict[bytes, int] = defaultdict()
-            codes.default_factory = codes.__len__  # numbers the terms of the batch
+        for batch in pieces(batches):
+            codes: defaultdict[bytes, int] = defaultdict(count().__next__)  # numbers the terms, and is freed with them
             found, sizes = [], []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 words = text.translate(LETTERS).split()
