@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,33 @@ def test_clustering_stops_at_a_fixed_point(spark):
     assert means == pytest.approx(sorted(c[0] for c in centers))
 
 
+def test_clustering_reads_all_points_only_a_few_times(spark):
+    values = np.arange(2000.0) ** 1.5
+    centers = np.quantile(values, [0.1, 0.3, 0.5, 0.7, 0.9])
+    reads = spark.sparkContext.accumulator(0)
+
+    def point(x):
+        reads.add(1)
+        return [x]
+
+    points = spark.createDataFrame([(float(x),) for x in values], "x double").select(
+        F.udf(point, "array<double>").asNondeterministic()("x").alias("v"))
+    found, labelled = clustering.lloyd(points, [[c] for c in centers])
+    assert reads.value <= 10 * len(values)
+
+    passes, before = 0, None
+    while True:
+        labels = np.abs(values[:, None] - centers).argmin(1)
+        if before is not None and (labels == before).all():
+            break
+        passes, before = passes + 1, labels
+        centers = np.array([values[labels == c].mean() for c in range(5)])
+    assert passes > 20
+    assert [c[0] for c in found] == pytest.approx(list(centers))
+    sizes = {r["cluster"]: r["count"] for r in labelled.groupBy("cluster").count().collect()}
+    assert sizes == dict(enumerate(np.bincount(labels)))
+
+
 def test_segmentation_without_varying_indicator_fails(spark, monkeypatch, sf0001):
     monkeypatch.setattr(market, "city_table", lambda spark, base: spark.createDataFrame(
         [(c, *([1.0] * len(market.INDICATORS))) for c in "abc"],

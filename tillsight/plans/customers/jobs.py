@@ -323,8 +323,8 @@ def customer_rfm_kmeans(spark: SparkSession, base: str, k: int = RFM_CLUSTERS,
     written beside the labels so new customers can be labelled the same way.
     """
     target = target or os.path.join(output_dir(spark), "customer_rfm_clusters")
-    metrics = rfm_metrics(spark, base).select(
-        "customer_id", *[F.col(m).cast("double").alias(m) for m in rfm.RFM_MEASURES])
+    metrics = materialize(rfm_metrics(spark, base).select(
+        "customer_id", *[F.col(m).cast("double").alias(m) for m in rfm.RFM_MEASURES]))
     z = standardize(metrics, list(rfm.RFM_MEASURES))
     labels, centers, _ = clustering.kmeans_segments(z, "customer_id", list(rfm.RFM_MEASURES), k,
                                                     seeds=(1, 2, 3), order_by="monetary")
